@@ -7,6 +7,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # White space that separates words: space, tab, line feed, vertical tab, form feed
 # and carriage return.
@@ -38,7 +39,7 @@ def fold_string(value: str | None) -> str | None:
     return "".join(ch for ch in decomposed if not unicodedata.combining(ch))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def fold_label(values: pd.Series) -> pd.Series:
     """Vectorised :func:`fold_string`; apply it to distinct values, not to every row."""
     return values.map(fold_string, na_action="ignore")
