@@ -268,3 +268,24 @@ def approx_like_count_quantiles(t: SocialTables, quantiles=(0.5, 0.9, 0.99, 0.99
         F.element_at(F.array(*[F.lit(float(q)) for q in quantiles]), F.col("i") + 1).alias("q"),
         F.col("likes").cast("long").alias("likes"),
     )
+
+
+def approx_distinct_likers_per_photo(t: SocialTables, rsd: float = 0.01) -> DataFrame:
+    """Estimated distinct users who liked each photo id seen in likes (HyperLogLog++)."""
+    return (
+        t.likes.where(F.col("photo_id").isNotNull())
+        .groupBy("photo_id")
+        .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("likers"))
+    )
+
+
+def approx_daily_active_users(t: SocialTables, rsd: float = 0.01) -> DataFrame:
+    """Estimated distinct users who liked or commented on each UTC day (HyperLogLog++)."""
+    actions = (
+        t.likes.select("user_id", "created_at")
+        .unionByName(t.comments.select("user_id", "created_at"))
+        .where(F.col("created_at").isNotNull())
+    )
+    return actions.groupBy(F.to_date("created_at").alias("day")).agg(
+        F.approx_count_distinct("user_id", rsd).cast("double").alias("active_users")
+    )

@@ -653,3 +653,22 @@ SELECT u.id AS user_id, u.username,
         WHERE p.user_id = u.id) AS BIGINT) AS tags_used
 FROM {_USERS_SQL} u
 """
+
+
+def repeat_commenters(t: SocialTables) -> DataFrame:
+    """(user, photo) pairs with two or more comments, with how many and their time span."""
+    return (
+        t.comments.groupBy("user_id", "photo_id")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.min("created_at").alias("first_at"),
+            F.max("created_at").alias("last_at"),
+        )
+        .where(F.col("n") > 1)
+    )
+
+
+REPEAT_COMMENTERS_SQL = """
+SELECT user_id, photo_id, CAST(count(*) AS BIGINT) AS n, min(created_at) AS first_at, max(created_at) AS last_at
+FROM comments GROUP BY 1, 2 HAVING count(*) > 1
+"""

@@ -152,3 +152,26 @@ def stream_dedup_likes(spark: SparkSession, likes: StreamSource, sink: str, chec
     stream = likes.read(spark).dropDuplicates(["user_id", "photo_id"])
     run_stream(stream, sink, checkpoint, "append")
     return appended_rows(spark, sink, "user_id bigint, photo_id bigint, created_at timestamp_ntz")
+
+
+# Final states stated in DuckDB over the whole tables, for the tests.
+STREAM_USER_ACTIVITY_SQL = """
+SELECT user_id, CAST(sum(l) AS BIGINT) AS likes, CAST(sum(c) AS BIGINT) AS comments FROM (
+  SELECT user_id, 1 AS l, 0 AS c FROM likes UNION ALL SELECT user_id, 0, 1 FROM comments) GROUP BY user_id
+"""
+
+STREAM_PHOTO_ENGAGEMENT_SQL = """
+SELECT photo_id, CAST(sum(l) AS BIGINT) AS likes, CAST(sum(c) AS BIGINT) AS comments FROM (
+  SELECT photo_id, 1 AS l, 0 AS c FROM likes UNION ALL SELECT photo_id, 0, 1 FROM comments) GROUP BY photo_id
+"""
+
+STREAM_FOLLOWER_COUNTS_SQL = """
+SELECT user_id, CAST(sum(a) AS BIGINT) AS followers, CAST(sum(b) AS BIGINT) AS followings FROM (
+  SELECT followee_id AS user_id, 1 AS a, 0 AS b FROM follows
+  UNION ALL SELECT follower_id, 0, 1 FROM follows) GROUP BY user_id
+"""
+
+STREAM_HOURLY_LIKES_SQL = """
+SELECT time_bucket(INTERVAL 1 HOUR, created_at) AS window_start, CAST(count(*) AS BIGINT) AS likes
+FROM likes WHERE created_at IS NOT NULL GROUP BY 1
+"""
