@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from socialpulse.functions.calendar import post_hour, post_weekday
@@ -270,22 +270,32 @@ def approx_like_count_quantiles(t: SocialTables, quantiles=(0.5, 0.9, 0.99, 0.99
     )
 
 
-def approx_distinct_likers_per_photo(t: SocialTables, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct users who liked each photo id seen in likes (HyperLogLog++)."""
+def _distinct_estimate(column: str, lg_config_k: int) -> Column:
+    """HyperLogLog estimate of distinct values (Apache DataSketches).
+
+    Small groups stay in the sketch's exact coupon-list mode, so a photo with a handful
+    of likers is counted without register collisions; large groups switch to 2^k
+    registers, a relative standard error near 1.04 / sqrt(2^k) (0.8 % for k = 14).
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_config_k)).cast("double")
+
+
+def approx_distinct_likers_per_photo(t: SocialTables, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct users who liked each photo id seen in likes."""
     return (
-        t.likes.where(F.col("photo_id").isNotNull())
+        t.likes.where(F.col("photo_id").isNotNull() & F.col("user_id").isNotNull())
         .groupBy("photo_id")
-        .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("likers"))
+        .agg(_distinct_estimate("user_id", lg_config_k).alias("likers"))
     )
 
 
-def approx_daily_active_users(t: SocialTables, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct users who liked or commented on each UTC day (HyperLogLog++)."""
+def approx_daily_active_users(t: SocialTables, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct users who liked or commented on each UTC day."""
     actions = (
         t.likes.select("user_id", "created_at")
         .unionByName(t.comments.select("user_id", "created_at"))
-        .where(F.col("created_at").isNotNull())
+        .where(F.col("created_at").isNotNull() & F.col("user_id").isNotNull())
     )
     return actions.groupBy(F.to_date("created_at").alias("day")).agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("active_users")
+        _distinct_estimate("user_id", lg_config_k).alias("active_users")
     )

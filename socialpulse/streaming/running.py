@@ -131,8 +131,9 @@ def stream_hourly_likes(
 
     Without ``lateness`` every window stays open, so a late row is still counted in its
     own hour.  With a ``lateness`` bound (such as ``'1 day'``) the watermark trails the
-    latest event time by that much: windows behind it are dropped from the state and
-    rows arriving for them are ignored.
+    latest event time by that much: windows that end behind it are closed and leave the
+    state, and a row is dropped when it is older than the watermark reached by the
+    previous micro-batch.
     """
     stream = likes.read(spark).where(F.col("created_at").isNotNull())
     event_time = "created_at"

@@ -16,7 +16,7 @@ from socialpulse.sources.tables import SocialTables
 def ts(text: str | None) -> datetime | None:
     if text is None:
         return None
-    if len(text) == 5:
+    if text[2] == "-":
         text = f"2024-{text}"
     if len(text) == 10:
         text += " 00:00:00"

@@ -58,11 +58,12 @@ def test_late_rows_kept_without_bound_and_dropped_with_one(spark, tmp_path):
     incoming = str(tmp_path / "in")
     _drop_file(spark, incoming, "b1", [(1, 10, ts("01-10 10:05"))])
     _drop_file(spark, incoming, "b2", [(2, 10, ts("01-12 08:00"))])
-    _drop_file(spark, incoming, "b3", [(3, 10, ts("01-10 10:30")), (4, 10, ts("01-11 23:00"))])
+    _drop_file(spark, incoming, "b3", [(5, 10, ts("01-12 08:30"))])
+    _drop_file(spark, incoming, "b4", [(3, 10, ts("01-10 10:30")), (4, 10, ts("01-11 23:00"))])
     open_windows = running.stream_hourly_likes(spark, _source(incoming), str(tmp_path / "s1"), str(tmp_path / "c1"))
     assert {r["window_start"]: r["likes"] for r in open_windows.collect()} == {
         ts("01-10 10:00"): 2,
-        ts("01-12 08:00"): 1,
+        ts("01-12 08:00"): 2,
         ts("01-11 23:00"): 1,
     }
     bounded = running.stream_hourly_likes(
@@ -70,6 +71,6 @@ def test_late_rows_kept_without_bound_and_dropped_with_one(spark, tmp_path):
     )
     assert {r["window_start"]: r["likes"] for r in bounded.collect()} == {
         ts("01-10 10:00"): 1,
-        ts("01-12 08:00"): 1,
+        ts("01-12 08:00"): 2,
         ts("01-11 23:00"): 1,
     }
