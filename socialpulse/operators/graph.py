@@ -2,25 +2,39 @@
 
 Each iteration is a join of the edge list with the current node state followed by an
 aggregate on the receiving node, so the work of one iteration is spread over the edge
-partitions.  The state of every iteration is written to the shared checkpoint folder: the next
+partitions.  The state of every iteration is checkpointed to the shared checkpoint folder: the next
 iteration reads the state twice (in the join and as the base), so without a cut the
 query plan would double with every iteration, and a lost executor recomputes from the
-last state instead of from the first iteration.
+last state instead of from the first iteration.  The checkpoint keeps the state's hash
+partitioning, so the edge list, partitioned once by source, is not shuffled again.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from socialpulse.session import checkpoint_dir
 
 
+def _checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder, keeping its partitioning.
+
+    The rows are cached first so that the checkpoint writes them instead of computing the
+    iteration a second time; the cache is released once the checkpoint holds them.
+    """
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    state = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return state
+
+
 def pagerank(
     nodes: DataFrame,
     edges: DataFrame,
     damping: float = 0.85,
-    tolerance: float = 2e-6,
+    tolerance: float = 1e-5,
     max_iterations: int = 200,
 ) -> DataFrame:
     """PageRank of every node, scores summing to 1.
@@ -31,19 +45,17 @@ def pagerank(
     no score changes by more than ``tolerance`` relative to itself; the error left is
     then at most about ``tolerance * damping / (1 - damping)`` relative.
     """
-    spark = nodes.sparkSession
-    checkpoint_dir(spark)
+    checkpoint_dir(nodes.sparkSession)
     n = nodes.count()
     if n == 0:
         return nodes.select("node", F.lit(0.0).alias("pagerank")).limit(0)
     out_degree = edges.groupBy("src").agg(F.count(F.lit(1)).alias("out_degree"))
-    weighted = (
-        edges.join(out_degree, "src").select("src", "dst", (F.lit(1.0) / F.col("out_degree")).alias("w")).checkpoint()
-    )
-    state = (
-        nodes.join(out_degree.withColumnRenamed("src", "node"), "node", "left")
-        .select("node", F.coalesce("out_degree", F.lit(0)).alias("out_degree"), F.lit(1.0 / n).alias("r"))
-        .checkpoint()
+    weighted = edges.join(out_degree, "src").select("src", "dst", (F.lit(1.0) / F.col("out_degree")).alias("w"))
+    weighted = _checkpointed(weighted)
+    state = _checkpointed(
+        nodes.join(out_degree.withColumnRenamed("src", "node"), "node", "left").select(
+            "node", F.coalesce("out_degree", F.lit(0)).alias("out_degree"), F.lit(1.0 / n).alias("r")
+        )
     )
     dangling = state.agg(F.sum(F.when(F.col("out_degree") == 0, F.col("r")))).first()[0] or 0.0
     for _ in range(max_iterations):
@@ -59,7 +71,7 @@ def pagerank(
             (F.lit(base) + F.lit(damping) * F.coalesce("s", F.lit(0.0))).alias("r"),
             F.col("r").alias("r_prev"),
         )
-        step = step.checkpoint()
+        step = _checkpointed(step)
         stats = step.agg(
             F.max(F.abs(F.col("r") - F.col("r_prev")) / F.col("r")).alias("change"),
             F.sum(F.when(F.col("out_degree") == 0, F.col("r"))).alias("dangling"),
@@ -84,8 +96,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int
         .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
         .where(F.col("src") != F.col("dst"))
         .distinct()
-        .checkpoint()
     )
+    both = _checkpointed(both)
     labels = nodes.select("node", F.col("node").alias("label"))
     for _ in range(max_iterations):
         proposals = (
@@ -100,9 +112,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int
         jumped = lowered.join(hop, lowered["label"] == hop["target"], "left").select(
             "node", F.least("label", F.coalesce("target_label", "label")).alias("label"), "before"
         )
-        jumped = jumped.checkpoint()
+        jumped = _checkpointed(jumped)
         changed = jumped.where(F.col("label") != F.col("before")).limit(1).count()
         labels = jumped.select("node", "label")
         if changed == 0:
             break
     return labels
+
