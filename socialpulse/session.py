@@ -9,7 +9,8 @@ from pyspark.sql import SparkSession
 # Settings the analyses are tuned for: adaptive execution re-plans joins and
 # partition counts at runtime, splits skewed join partitions (the viral photo and
 # the celebrity users are hot keys) and turns small join sides into broadcasts only
-# after measuring them.
+# after measuring them.  Streaming state lives in RocksDB, so per-key state larger
+# than executor memory spills to local disk and is checkpointed incrementally.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -18,6 +19,9 @@ RECOMMENDED_CONF = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 

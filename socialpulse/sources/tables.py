@@ -45,8 +45,13 @@ class SocialTables:
 
     @property
     def distinct_users(self) -> DataFrame:
-        """One row per user id: rows repeated with the same id are copies and count once."""
-        return self.table("users").dropDuplicates(["id"])
+        """One row per user id: rows repeated with the same id are copies and count once.
+
+        Repeats are whole-row copies, so a plain ``distinct`` (a hash aggregate with
+        map-side combining) gives one row per id; ``audit_unique`` reports any id that
+        still repeats.
+        """
+        return self.table("users").distinct()
 
 
 def load_tables(spark: SparkSession, location: str) -> SocialTables:
