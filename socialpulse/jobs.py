@@ -317,3 +317,11 @@ def stream_hourly_likes(spark: SparkSession, root: str) -> DataFrame:
 def stream_dedup_likes(spark: SparkSession, root: str) -> DataFrame:
     sink, checkpoint = _stream_folders(spark, "stream_dedup_likes")
     return running.stream_dedup_likes(spark, running.table_source(root, "likes"), sink, checkpoint)
+
+
+def user_churn_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return users.user_churn_by_month(load_tables(spark, root))
+
+
+def hashtag_pair_lift(spark: SparkSession, root: str) -> DataFrame:
+    return hashtags.hashtag_pair_lift(load_tables(spark, root))

@@ -111,13 +111,12 @@ SELECT tag_name, total_photos, total_engagement, engagement_rate FROM r ORDER BY
 """
 
 
-def tag_cooccurrence(t: SocialTables) -> DataFrame:
-    """Photos carrying each unordered pair of distinct known tags.
+def _pair_counts(links: DataFrame) -> DataFrame:
+    """``(a, b, photos)``: photos carrying both tag ids a < b, from distinct (photo, tag) links.
 
     Photos are first grouped by their whole tag set, and pairs are generated once per
     distinct set, weighted by its number of photos: far fewer pairs than one per photo.
     """
-    links = _tag_photos(t, require_photo=False)
     sets = links.groupBy("photo_id").agg(F.array_sort(F.collect_list("tag_id")).alias("tag_set"))
     weighted = sets.where(F.size("tag_set") > 1).groupBy("tag_set").agg(F.count(F.lit(1)).alias("weight"))
     pairs = weighted.select(
@@ -134,7 +133,12 @@ def tag_cooccurrence(t: SocialTables) -> DataFrame:
         ).alias("pair"),
         "weight",
     )
-    counts = pairs.groupBy(F.col("pair.a").alias("a"), F.col("pair.b").alias("b")).agg(F.sum("weight").alias("photos"))
+    return pairs.groupBy(F.col("pair.a").alias("a"), F.col("pair.b").alias("b")).agg(F.sum("weight").alias("photos"))
+
+
+def tag_cooccurrence(t: SocialTables) -> DataFrame:
+    """Photos carrying each unordered pair of distinct known tags."""
+    counts = _pair_counts(_tag_photos(t, require_photo=False))
     names = t.tags.select(F.col("id").alias("tag_id"), "tag_name")
     return (
         counts.join(names.withColumnsRenamed({"tag_id": "a", "tag_name": "tag_a"}), "a")
@@ -255,3 +259,41 @@ g AS (
 ), r AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY n DESC, word) AS word_rank FROM g)
 SELECT tag_name, CAST(word_rank AS BIGINT) AS word_rank, word, CAST(n AS BIGINT) AS n FROM r WHERE word_rank <= 5
 """
+
+
+def hashtag_pair_lift(t: SocialTables) -> DataFrame:
+    """How much more often two tags share a photo than their separate use predicts.
+
+    Over photos carrying at least one known tag (P of them), a pair used together on
+    n_ab photos, by tags on n_a and n_b photos, has lift n_ab * P / (n_a * n_b), rounded
+    half up to 4 places; 1 means independence.
+    """
+    links = _tag_photos(t, require_photo=False)
+    counts = _pair_counts(links)
+    per_tag = links.groupBy("tag_id", "tag_name").agg(F.count(F.lit(1)).alias("n"))
+    tagged = links.agg(F.count_distinct("photo_id").alias("_tagged")).withColumn("_one", F.lit(1))
+    a = per_tag.withColumnsRenamed({"tag_id": "a", "tag_name": "tag_a", "n": "photos_a"})
+    b = per_tag.withColumnsRenamed({"tag_id": "b", "tag_name": "tag_b", "n": "photos_b"})
+    # The one-row total of tagged photos joins on a constant key, as a broadcast.
+    joined = counts.join(a, "a").join(b, "b").withColumn("_one", F.lit(1)).join(F.broadcast(tagged), "_one")
+    return joined.select(
+        "tag_a",
+        "tag_b",
+        F.col("photos").cast("long").alias("photos"),
+        "photos_a",
+        "photos_b",
+        half_up_ratio(F.col("photos") * F.col("_tagged"), F.col("photos_a") * F.col("photos_b"), 4).alias("lift"),
+    )
+
+
+HASHTAG_PAIR_LIFT_SQL = """
+WITH l AS (SELECT DISTINCT pt.photo_id, t.id, t.tag_name FROM photo_tags pt JOIN tags t ON pt.tag_id = t.id),
+n AS (SELECT id, count(*) AS c FROM l GROUP BY id),
+p AS (SELECT count(DISTINCT photo_id) AS total FROM l),
+g AS (SELECT a.id AS ia, b.id AS ib, a.tag_name AS tag_a, b.tag_name AS tag_b, count(*) AS photos
+      FROM l a JOIN l b ON a.photo_id = b.photo_id AND a.id < b.id GROUP BY 1, 2, 3, 4)
+SELECT g.tag_a, g.tag_b, CAST(g.photos AS BIGINT) AS photos, CAST(na.c AS BIGINT) AS photos_a,
+  CAST(nb.c AS BIGINT) AS photos_b,
+  ((2 * CAST(g.photos * p.total AS HUGEINT) * 10000 + na.c * nb.c) // (2 * na.c * nb.c))::DOUBLE / 10000 AS lift
+FROM g JOIN n na ON na.id = g.ia JOIN n nb ON nb.id = g.ib, p
+"""

@@ -400,10 +400,14 @@ FROM c WHERE total_posts > 0
 """
 
 
-def engagement_by_signup_year(t: SocialTables) -> DataFrame:
-    """Users, posts, likes and comments given, summed per calendar year of sign-up."""
-    counts = user_counts(t, ["posts", "likes_given", "comments_given"])
-    return counts.groupBy(F.year("created_at").cast("long").alias("signup_year")).agg(
+def engagement_by_attribute(t: SocialTables, attributes: DataFrame, by: list[str]) -> DataFrame:
+    """Users, posts, likes and comments given, summed per value of per-user attributes.
+
+    ``attributes`` has a ``user_id`` column and the ``by`` columns (one row per user);
+    users without attributes fall in the null group.
+    """
+    counts = user_counts(t, ["posts", "likes_given", "comments_given"]).join(attributes, "user_id", "left")
+    return counts.groupBy(*by).agg(
         F.count(F.lit(1)).alias("users"),
         F.sum("posts").alias("posts"),
         F.sum("likes_given").alias("likes_given"),
@@ -411,6 +415,12 @@ def engagement_by_signup_year(t: SocialTables) -> DataFrame:
     )
 
 
+def engagement_by_signup_year(t: SocialTables) -> DataFrame:
+    """Users, posts, likes and comments given, summed per calendar year of sign-up."""
+    years = t.distinct_users.select(F.col("id").alias("user_id"), F.year("created_at").cast("long").alias("signup_year"))
+    return engagement_by_attribute(t, years, ["signup_year"])
+
+
 ENGAGEMENT_BY_SIGNUP_YEAR_SQL = f"""
 SELECT CAST(year(u.created_at) AS BIGINT) AS signup_year, CAST(count(*) AS BIGINT) AS users,
   CAST(sum((SELECT count(*) FROM photos p WHERE p.user_id = u.id)) AS BIGINT) AS posts,
@@ -672,3 +682,45 @@ REPEAT_COMMENTERS_SQL = """
 SELECT user_id, photo_id, CAST(count(*) AS BIGINT) AS n, min(created_at) AS first_at, max(created_at) AS last_at
 FROM comments GROUP BY 1, 2 HAVING count(*) > 1
 """
+
+
+def user_churn_by_month(t: SocialTables) -> DataFrame:
+    """Per UTC calendar month: active users, those active again the next month, and the churned rest.
+
+    A user is active in a month with any photos, likes or comments row dated in it; ids
+    must be users.  Activity is reduced to distinct (user, month) pairs before the
+    next-month lookup, so a prolific account is one row per month.
+    """
+    known = t.distinct_users.select(F.col("id").alias("user_id"))
+    active = (
+        t.photos.select("user_id", F.col("created_dat").alias("ts"))
+        .unionByName(t.likes.select("user_id", F.col("created_at").alias("ts")))
+        .unionByName(t.comments.select("user_id", F.col("created_at").alias("ts")))
+        .where(F.col("ts").isNotNull())
+        .select("user_id", month_start(F.col("ts")).alias("month"))
+        .distinct()
+        .join(known, "user_id", "left_semi")
+    )
+    following = active.select("user_id", F.add_months(F.col("month"), -1).alias("month"), F.lit(1).alias("_again"))
+    marked = active.join(following, ["user_id", "month"], "left")
+    return marked.groupBy("month").agg(
+        F.count(F.lit(1)).alias("active_users"),
+        F.count("_again").alias("retained_next_month"),
+        (F.count(F.lit(1)) - F.count("_again")).alias("churned"),
+    )
+
+
+USER_CHURN_BY_MONTH_SQL = f"""
+WITH a AS (
+  SELECT DISTINCT user_id, CAST(date_trunc('month', ts) AS DATE) AS month FROM (
+    SELECT user_id, created_dat AS ts FROM photos UNION ALL SELECT user_id, created_at FROM likes
+    UNION ALL SELECT user_id, created_at FROM comments) x
+  WHERE ts IS NOT NULL AND user_id IN (SELECT id FROM users)
+)
+SELECT month, CAST(count(*) AS BIGINT) AS active_users,
+  CAST(count(*) FILTER (WHERE EXISTS (SELECT 1 FROM a b WHERE b.user_id = a.user_id
+        AND b.month = CAST(a.month + INTERVAL 1 MONTH AS DATE))) AS BIGINT) AS retained_next_month,
+  CAST(count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM a b WHERE b.user_id = a.user_id
+        AND b.month = CAST(a.month + INTERVAL 1 MONTH AS DATE))) AS BIGINT) AS churned
+FROM a GROUP BY month
+"""

@@ -71,3 +71,34 @@ def test_relabel_writes_a_new_location_and_leaves_source(spark, tmp_path):
     result = interactions.relabel_interactions(t, out)
     assert sorted(tuple(r) for r in result.collect()) == [(1, "a", "❤️"), (2, "b", "Comments")]
     assert sorted(tuple(r) for r in spark.read.parquet(source).collect()) == [(1, "a", "Like"), (2, "b", "Comments")]
+
+
+def test_append_rows_fills_omitted_columns(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    table = str(tmp_path / "tags")
+    spark.createDataFrame([(1, "sun", ts("01-01"))], SCHEMAS["tags"]).write.parquet(table)
+    batch = spark.createDataFrame([(2, "food"), (3, "sea")], "id bigint, tag_name string")
+    n = loading.append_rows(spark, table, batch, SCHEMAS["tags"], {"created_at": F.to_timestamp_ntz(F.lit(LOAD))})
+    assert n == 2
+    rows = sorted(tuple(r) for r in spark.read.parquet(table).collect())
+    assert rows == [(1, "sun", ts("01-01")), (2, "food", ts("2025-02-01")), (3, "sea", ts("2025-02-01"))]
+
+
+def test_create_table_publishes_typed_empty_table(spark, tmp_path):
+    df = loading.create_table(spark, "tags_published", SCHEMAS["tags"], str(tmp_path / "tags_published"))
+    assert df.count() == 0
+    assert [f.dataType.simpleString() for f in df.schema.fields] == ["bigint", "string", "timestamp_ntz"]
+
+
+def test_clean_table_fills_drops_and_keeps_first(spark):
+    from pyspark.sql import functions as F
+
+    df = spark.createDataFrame(
+        [(1, "a", ts("01-02")), (1, "b", ts("01-01")), (2, None, ts("01-01")), (3, "c", None), (3, "c", None)],
+        SCHEMAS["users"],
+    )
+    out = loading.clean_table(df, ["id"], required=["username"], order_by=[F.col("created_at").asc_nulls_last()])
+    assert sorted(tuple(r) for r in out.collect()) == [(1, "b", ts("01-01")), (3, "c", None)]
+    filled = loading.clean_table(df, ["id"], fill={"username": "?"})
+    assert sorted(r["id"] for r in filled.collect()) == [1, 2, 3]

@@ -38,6 +38,8 @@ CASES = [
     (users.signup_cohort_activity, {}, users.SIGNUP_COHORT_ACTIVITY_SQL),
     (users.user_engagement_profile, {}, users.USER_ENGAGEMENT_PROFILE_SQL),
     (users.repeat_commenters, {}, users.REPEAT_COMMENTERS_SQL),
+    (users.user_churn_by_month, {}, users.USER_CHURN_BY_MONTH_SQL),
+    (hashtags.hashtag_pair_lift, {}, hashtags.HASHTAG_PAIR_LIFT_SQL),
     (photos.photo_engagement_profile, {}, photos.PHOTO_ENGAGEMENT_PROFILE_SQL),
     (photos.avg_tags_per_post, {}, photos.AVG_TAGS_PER_POST_SQL),
     (photos.top_photos_by_engagement, {}, photos.TOP_PHOTOS_BY_ENGAGEMENT_SQL),
