@@ -21,3 +21,12 @@ def half_up_ratio(numerator: Column, denominator: Column, places: int) -> Column
     y = d * F.lit(2)
     quotient = ((x - F.pmod(x, y)) / y).cast("long")
     return F.when(d != 0, quotient.cast("double") / F.lit(float(scale)))
+
+
+def half_up_ratio_sql(numerator: str, denominator: str, places: int) -> str:
+    """The same rounding as :func:`half_up_ratio`, as a DuckDB expression over SQL operands."""
+    scale = 10**places
+    return (
+        f"((2 * CAST({numerator} AS HUGEINT) * {scale} + {denominator}) "
+        f"// (2 * NULLIF({denominator}, 0)))::DOUBLE / {scale}"
+    )

@@ -22,7 +22,7 @@ FEATURES = (
 )
 
 
-def user_activity_clusters(t: SocialTables, k: int = 5, seed: int = 7, max_iter: int = 30) -> DataFrame:
+def user_activity_clusters(t: SocialTables, k: int = 5, seed: int = 7, max_iter: int = 20) -> DataFrame:
     """Assign every user to one of ``k`` segments of similar activity.
 
     Counts are heavy-tailed (celebrity accounts, a viral photo), so each is taken as

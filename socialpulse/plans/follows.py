@@ -6,14 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from socialpulse.functions.numeric import half_up_ratio
+from socialpulse.functions.numeric import half_up_ratio_sql as _half_up_sql
 from socialpulse.operators.graph import connected_components, pagerank
 from socialpulse.sources.tables import SocialTables
 
 
-def _half_up_sql(num: str, den: str, places: int) -> str:
-    scale = 10**places
-    return f"((2 * CAST({num} AS HUGEINT) * {scale} + {den}) // (2 * NULLIF({den}, 0)))::DOUBLE / {scale}"
-
 
 def follow_backs(t: SocialTables) -> DataFrame:
     """Every follows row x→y created strictly after a row y→x: x followed y back.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from socialpulse.functions.calendar import month_start, post_hour
 from socialpulse.functions.numeric import half_up_ratio
+from socialpulse.functions.numeric import half_up_ratio_sql as _half_up_sql
 from socialpulse.functions.text import word_occurrences
 from socialpulse.operators.profiles import photo_counts
 from socialpulse.operators.ranking import top_k
@@ -15,10 +16,6 @@ from socialpulse.operators.topk import top_k_per_group
 from socialpulse.sources.tables import SocialTables
 
 
-def _half_up_sql(num: str, den: str, places: int) -> str:
-    scale = 10**places
-    return f"((2 * CAST({num} AS HUGEINT) * {scale} + {den}) // (2 * NULLIF({den}, 0)))::DOUBLE / {scale}"
-
 
 def _tag_rows(t: SocialTables) -> DataFrame:
     """photo_tags rows, as they stand, whose tag is a tags row and whose photo is a photos row."""

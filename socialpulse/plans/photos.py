@@ -7,15 +7,12 @@ from pyspark.sql import functions as F
 
 from socialpulse.functions.calendar import post_hour, post_weekday
 from socialpulse.functions.numeric import half_up_ratio
+from socialpulse.functions.numeric import half_up_ratio_sql as _half_up_sql
 from socialpulse.operators.profiles import photo_counts, zero_fill_join
 from socialpulse.operators.ranking import top_k
 from socialpulse.sources.tables import SocialTables
 
 
-def _half_up_sql(num: str, den: str, places: int) -> str:
-    scale = 10**places
-    return f"((2 * CAST({num} AS HUGEINT) * {scale} + {den}) // (2 * NULLIF({den}, 0)))::DOUBLE / {scale}"
-
 
 def photo_engagement_profile(t: SocialTables) -> DataFrame:
     """One row per photo: owner, posting time, likes, likers, comments, commenters, tags."""

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from socialpulse.functions.calendar import month_start
 from socialpulse.functions.numeric import half_up_ratio
+from socialpulse.functions.numeric import half_up_ratio_sql as _half_up_sql
 from socialpulse.operators.profiles import rows_per_key, user_counts, zero_fill_join
 from socialpulse.operators.ranking import rank_descending, rank_within, top_k
 from socialpulse.sources.tables import SocialTables
@@ -19,10 +20,6 @@ from socialpulse.sources.tables import SocialTables
 _USERS_SQL = "(SELECT DISTINCT id, username, created_at FROM users)"
 
 
-def _half_up_sql(num: str, den: str, places: int) -> str:
-    scale = 10**places
-    return f"((2 * CAST({num} AS HUGEINT) * {scale} + {den}) // (2 * NULLIF({den}, 0)))::DOUBLE / {scale}"
-
 
 def user_activity(t: SocialTables) -> DataFrame:
     """Posts, likes given and comments given for every user, zero-filled."""
