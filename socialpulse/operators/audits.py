@@ -128,7 +128,7 @@ AUDIT_LENGTHS_SQL = " UNION ALL ".join(
 
 
 def duplicate_rows(t: SocialTables) -> DataFrame:
-    """User rows repeated on (lower-cased username, id), as the original duplicate check groups them."""
+    """User rows repeated on (lower-cased username, id), as the established duplicate check groups them."""
     return (
         t.users.groupBy(F.lower("username").alias("username"), "id")
         .agg(F.count(F.lit(1)).alias("n"))
@@ -160,7 +160,7 @@ FROM users WHERE username IS NOT NULL GROUP BY 1 HAVING count(*) > 1
 def clean_likes(t: SocialTables) -> DataFrame:
     """One like per (user, photo) between known users and photos, with its earliest time.
 
-    Pairs are collapsed first (partial aggregation), so the reference checks see each
+    Pairs are collapsed first (partial aggregation), so the parent-key checks see each
     pair once.
     """
     pairs = (

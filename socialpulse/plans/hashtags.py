@@ -54,7 +54,7 @@ SELECT tag_name, {_half_up_sql('sum(likes)', 'count(DISTINCT photo_id)', 2)} AS
 def hashtag_engagement(t: SocialTables, k: int = 10, basis: str = "as_written") -> DataFrame:
     """Top ``k`` hashtags with their photos, engagement and engagement per photo.
 
-    ``basis='as_written'`` keeps the original figures: engagement is the tag's rows, so
+    ``basis='as_written'`` keeps the established figures: engagement is the tag's rows, so
     the rate is 1 unless rows repeat, and tags rank by rows.  ``'received'`` counts likes
     and comments rows on the tag's distinct photos and ranks tags by that rate.
     """

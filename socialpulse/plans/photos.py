@@ -66,7 +66,7 @@ SELECT *, likes + comments AS engagement FROM c ORDER BY engagement DESC, photo_
 def posting_time_engagement(t: SocialTables, basis: str = "as_written") -> DataFrame:
     """Photos, likes and comments by posting hour and weekday (1 = Sunday).
 
-    ``basis='as_written'`` keeps the original report: only photos with both a like and a
+    ``basis='as_written'`` keeps the established report: only photos with both a like and a
     comment, with liked photos in place of likes and distinct comments.  ``'received'``
     counts every photo and all likes and comments rows on it.  Per-photo counts are taken
     first, so a viral photo never multiplies its likes by its comments.

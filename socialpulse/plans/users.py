@@ -16,7 +16,7 @@ from socialpulse.operators.profiles import rows_per_key, user_counts, zero_fill_
 from socialpulse.operators.ranking import rank_descending, rank_within, top_k
 from socialpulse.sources.tables import SocialTables
 
-# Distinct users, as every oracle below starts from them.
+# Distinct users, as every DuckDB statement below starts from them.
 _USERS_SQL = "(SELECT DISTINCT id, username, created_at FROM users)"
 
 
@@ -168,7 +168,7 @@ def user_totals(t: SocialTables, own_tags: bool = False) -> DataFrame:
     """Likes and comments given, plus a tag-row count for every user.
 
     With ``own_tags=False`` the tag count is the photo_tags rows whose tag_id equals the
-    user's id, as the original report computed it; with ``own_tags=True`` it is the
+    user's id, the report's long-standing definition; with ``own_tags=True`` it is the
     photo_tags rows on the user's own photos.
     """
     if own_tags:
@@ -211,7 +211,7 @@ FROM {_USERS_SQL} u
 def monthly_engagement_rank(t: SocialTables, month: str = "2024-07", bounded: bool = False) -> DataFrame:
     """Rank every posting user by likes + comments given.
 
-    With ``bounded=False`` the original month test is kept: "on or after the month start
+    With ``bounded=False`` the legacy month test is kept: "on or after the month start
     OR on or before the month end" holds for every dated row, so all dated rows count.
     With ``bounded=True`` only rows inside the calendar month count.  Ranks leave gaps
     after ties and are computed from a histogram of totals, never in one task.

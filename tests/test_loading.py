@@ -102,3 +102,16 @@ def test_clean_table_fills_drops_and_keeps_first(spark):
     assert sorted(tuple(r) for r in out.collect()) == [(1, "b", ts("01-01")), (3, "c", None)]
     filled = loading.clean_table(df, ["id"], fill={"username": "?"})
     assert sorted(r["id"] for r in filled.collect()) == [1, 2, 3]
+
+
+def test_default_timestamps_fill_omitted_and_round_supplied(spark):
+    from datetime import datetime
+
+    supplied = spark.createDataFrame(
+        [(1, datetime(2024, 1, 1, 10, 0, 0, 499_000)), (2, datetime(2024, 1, 1, 10, 0, 0, 500_000)), (3, None)],
+        "id bigint, created_at timestamp_ntz",
+    )
+    got = {r["id"]: r["created_at"] for r in loading.default_timestamps(supplied, "created_at", LOAD).collect()}
+    assert got == {1: datetime(2024, 1, 1, 10, 0, 0), 2: datetime(2024, 1, 1, 10, 0, 1), 3: None}
+    omitted = spark.createDataFrame([(1,)], "id bigint")
+    assert loading.default_timestamps(omitted, "created_at", LOAD).collect()[0]["created_at"] == ts("2025-02-01")
