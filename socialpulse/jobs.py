@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from socialpulse.operators import audits
-from socialpulse.plans import clusters, follows, hashtags, interactions, keywords, photos, users
+from socialpulse.plans import clusters, follows, hashtags, interactions, keywords, photos, sessions, users
 from socialpulse.session import scratch_path
 from socialpulse.sources import ingest, loading
 from socialpulse.sources.tables import load_tables
@@ -325,3 +325,7 @@ def user_churn_by_month(spark: SparkSession, root: str) -> DataFrame:
 
 def hashtag_pair_lift(spark: SparkSession, root: str) -> DataFrame:
     return hashtags.hashtag_pair_lift(load_tables(spark, root))
+
+
+def like_sessions(spark: SparkSession, root: str) -> DataFrame:
+    return sessions.like_sessions(load_tables(spark, root))

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from socialpulse.operators import audits
-from socialpulse.plans import follows, hashtags, interactions, keywords, photos, users
+from socialpulse.plans import follows, hashtags, interactions, keywords, photos, sessions, users
 from socialpulse.sources import ingest
 from socialpulse.sources.tables import load_tables
 from socialpulse.streaming import running
@@ -40,6 +40,7 @@ CASES = [
     (users.repeat_commenters, {}, users.REPEAT_COMMENTERS_SQL),
     (users.user_churn_by_month, {}, users.USER_CHURN_BY_MONTH_SQL),
     (hashtags.hashtag_pair_lift, {}, hashtags.HASHTAG_PAIR_LIFT_SQL),
+    (sessions.like_sessions, {}, sessions.LIKE_SESSIONS_SQL),
     (photos.photo_engagement_profile, {}, photos.PHOTO_ENGAGEMENT_PROFILE_SQL),
     (photos.avg_tags_per_post, {}, photos.AVG_TAGS_PER_POST_SQL),
     (photos.top_photos_by_engagement, {}, photos.TOP_PHOTOS_BY_ENGAGEMENT_SQL),
