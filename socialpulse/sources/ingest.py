@@ -8,7 +8,9 @@ A row is rejected by the first rule it fails, checked in this order:
    validated first (users, tags, photos, then the rest);
 4. ``duplicate``: another remaining row holds the same key (the id; the likes, follows
    and photo_tags pairs; the lower-cased tag name) and comes first, by earliest time
-   (nulls last), then smallest id.
+   (nulls last), then smallest id.  The first row of a key is found by a partial
+   aggregate and a join on row ids, so a key with very many rows is never sorted in one
+   task (:mod:`socialpulse.operators.dedup`).
 
 Every output is written with ``overwrite``, so a rerun after a stop rewrites the same
 tables and never appends a second copy.
@@ -19,9 +21,10 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from socialpulse.operators.dedup import ROW_ID, winning_row_ids, with_row_id
 from socialpulse.sources.schemas import FOREIGN_KEYS, LENGTH_BOUNDS, SCHEMAS, TIME_COLUMN, required_columns
 from socialpulse.sources.tables import SocialTables
 
@@ -52,6 +55,7 @@ def validate_table(name: str, df: DataFrame, accepted_ids: dict[str, DataFrame])
 
     ``accepted_ids`` maps each parent table to a one-column (``id``) frame of its accepted keys.
     """
+    df = with_row_id(df)
     null_failed = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in required_columns(name)])
     bounds = [(c, n) for table, c, n in LENGTH_BOUNDS if table == name]
     length_failed = reduce(lambda a, b: a | b, [F.length(c) > n for c, n in bounds], F.lit(False))
@@ -69,17 +73,16 @@ def validate_table(name: str, df: DataFrame, accepted_ids: dict[str, DataFrame])
         "reason", _first_failure([("null", null_failed), ("length", length_failed), ("orphan", orphan_failed)])
     )
     ts = TIME_COLUMN[name]
-    order = ([F.col(ts).asc_nulls_last()] if ts else []) + [F.col(c).asc_nulls_last() for c in df.columns]
+    candidates = marked.where(F.col("reason").isNull()).select(*df.columns)
     duplicate_flags = []
     for i, key in enumerate(DEDUP_KEYS[name]):
-        rn = f"_rn{i}"
         parts = [F.lower(F.col(c)) if c == "tag_name" else F.col(c) for c in key]
-        window = Window.partitionBy(F.col("reason").isNull(), *parts).orderBy(*order)
-        marked = marked.withColumn(rn, F.row_number().over(window))
-        duplicate_flags.append(F.col(rn) > 1)
+        winners = winning_row_ids(candidates, parts, [ts] if ts else []).withColumn(f"_won{i}", F.lit(True))
+        marked = marked.join(winners, ROW_ID, "left")
+        duplicate_flags.append(F.col(f"_won{i}").isNull())
     duplicate = reduce(lambda a, b: a | b, duplicate_flags)
     marked = marked.withColumn("reason", F.when(F.col("reason").isNull() & duplicate, "duplicate").otherwise(F.col("reason")))
-    return marked.select(*df.columns, "reason")
+    return marked.select(*[c for c in df.columns if c != ROW_ID], "reason")
 
 
 def validate_tables(t: SocialTables) -> dict[str, DataFrame]:

@@ -92,13 +92,11 @@ def test_create_table_publishes_typed_empty_table(spark, tmp_path):
 
 
 def test_clean_table_fills_drops_and_keeps_first(spark):
-    from pyspark.sql import functions as F
-
     df = spark.createDataFrame(
         [(1, "a", ts("01-02")), (1, "b", ts("01-01")), (2, None, ts("01-01")), (3, "c", None), (3, "c", None)],
         SCHEMAS["users"],
     )
-    out = loading.clean_table(df, ["id"], required=["username"], order_by=[F.col("created_at").asc_nulls_last()])
+    out = loading.clean_table(df, ["id"], required=["username"], order_by=["created_at"])
     assert sorted(tuple(r) for r in out.collect()) == [(1, "b", ts("01-01")), (3, "c", None)]
     filled = loading.clean_table(df, ["id"], fill={"username": "?"})
     assert sorted(r["id"] for r in filled.collect()) == [1, 2, 3]
