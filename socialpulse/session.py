@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -37,12 +38,21 @@ def build_session(master: str | None = None, app_name: str = "socialpulse", conf
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as named by ``spark.checkpoint.dir``."""
-    path = spark.sparkContext.getCheckpointDir()
+    """The cluster's shared checkpoint folder, as named by ``spark.checkpoint.dir``.
+
+    A session on a cluster must name one: every executor has to reach it.  A session in
+    local mode runs all tasks on this one machine, so when it names none a fresh folder
+    on the local disk serves instead.
+    """
+    sc = spark.sparkContext
+    path = sc.getCheckpointDir()
     if not path:
         path = spark.conf.get("spark.checkpoint.dir", None)
+        if not path and sc.master.startswith("local"):
+            path = tempfile.mkdtemp(prefix="socialpulse-")
         if path:
-            spark.sparkContext.setCheckpointDir(path)
+            sc.setCheckpointDir(path)
+            path = sc.getCheckpointDir() or path
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: name a shared folder (HDFS, S3, ...) that every "

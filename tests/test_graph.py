@@ -59,3 +59,37 @@ def test_components_match_union_find(spark):
         members.setdefault(find(i), []).append(i)
     expected = {i: min(group) for group in members.values() for i in group}
     assert got == expected
+
+
+def test_follower_pagerank_matches_power_iteration_on_tables(spark):
+    import os
+
+    import pyarrow.parquet as pq
+
+    from socialpulse.plans.follows import follower_pagerank
+    from socialpulse.sources.tables import load_tables
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    got = {r["user_id"]: r["pagerank"] for r in follower_pagerank(load_tables(spark, folder)).collect()}
+    users = np.unique(pq.read_table(f"{folder}/users.parquet").column("id").to_numpy())
+    follows = pq.read_table(f"{folder}/follows.parquet").to_pandas()
+    follows = follows[
+        (follows.follower_id != follows.followee_id)
+        & follows.follower_id.isin(users)
+        & follows.followee_id.isin(users)
+    ].drop_duplicates(["follower_id", "followee_id"])
+    index = {u: i for i, u in enumerate(users)}
+    n = len(users)
+    src = follows.follower_id.map(index).to_numpy()
+    dst = follows.followee_id.map(index).to_numpy()
+    out = np.bincount(src, minlength=n).astype(float)
+    r = np.full(n, 1 / n)
+    for _ in range(3000):
+        step = 0.15 / n + 0.85 * np.bincount(dst, weights=r[src] / out[src], minlength=n) + 0.85 * r[out == 0].sum() / n
+        done = np.abs(step - r).max() < 1e-16
+        r = step
+        if done:
+            break
+    assert set(got) == set(users.tolist())
+    assert abs(sum(got.values()) - 1) < 1e-9
+    assert max(abs(got[u] - r[i]) / r[i] for i, u in enumerate(users)) < 1e-4
