@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from socialpulse.operators.profiles import user_counts
+from socialpulse.session import checkpoint_dir
 from socialpulse.sources.tables import SocialTables
 
 FEATURES = (
@@ -27,11 +28,16 @@ def user_activity_clusters(t: SocialTables, k: int = 5, seed: int = 7, max_iter:
 
     Counts are heavy-tailed (celebrity accounts, a viral photo), so each is taken as
     ``log(1 + n)`` and standardised before k-means|| (distributed initialisation and
-    Lloyd iterations, one pass over the users per iteration).  Returns
+    Lloyd iterations, one pass over the users per iteration).  The features are
+    checkpointed once, so the joins behind them run a single time.  Returns
     ``user_id, cluster`` and the features used.
     """
     profile = user_counts(t, list(FEATURES))
     logged = profile.select("user_id", *[F.log1p(F.col(c)).alias(f"log_{c}") for c in FEATURES])
+    # Scaling, k-means and the assignment each read the features: compute the joins of
+    # five tables once and keep the result in the shared checkpoint folder.
+    checkpoint_dir(logged.sparkSession)
+    logged = logged.checkpoint()
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=[f"log_{c}" for c in FEATURES], outputCol="raw"),

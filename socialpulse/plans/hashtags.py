@@ -268,18 +268,22 @@ def hashtag_pair_lift(t: SocialTables) -> DataFrame:
     links = _tag_photos(t, require_photo=False)
     counts = _pair_counts(links)
     per_tag = links.groupBy("tag_id", "tag_name").agg(F.count(F.lit(1)).alias("n"))
-    tagged = links.agg(F.count_distinct("photo_id").alias("_tagged")).withColumn("_one", F.lit(1))
+    # The number of tagged photos is a scalar subquery: one value shipped with the plan.
+    tagged = links.agg(F.count_distinct("photo_id")).scalar()
     a = per_tag.withColumnsRenamed({"tag_id": "a", "tag_name": "tag_a", "n": "photos_a"})
     b = per_tag.withColumnsRenamed({"tag_id": "b", "tag_name": "tag_b", "n": "photos_b"})
-    # The one-row total of tagged photos joins on a constant key, as a broadcast.
-    joined = counts.join(a, "a").join(b, "b").withColumn("_one", F.lit(1)).join(F.broadcast(tagged), "_one")
+    joined = counts.join(a, "a").join(b, "b")
     return joined.select(
         "tag_a",
         "tag_b",
         F.col("photos").cast("long").alias("photos"),
         "photos_a",
         "photos_b",
-        half_up_ratio(F.col("photos") * F.col("_tagged"), F.col("photos_a") * F.col("photos_b"), 4).alias("lift"),
+        half_up_ratio(
+            F.col("photos").cast("decimal(38,0)") * tagged,
+            F.col("photos_a").cast("decimal(38,0)") * F.col("photos_b"),
+            4,
+        ).alias("lift"),
     )
 
 

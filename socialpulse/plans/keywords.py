@@ -27,15 +27,11 @@ def approx_top_keywords(t: SocialTables, support: float = 0.01) -> DataFrame:
     occurrences = word_occurrences(t.comments)
     summary = occurrences.freqItems(["word"], support / 2)
     candidates = summary.select(F.explode(F.col("word_freqItems")).alias("word"))
-    totals = occurrences.agg(F.count(F.lit(1)).alias("_total")).withColumn("_one", F.lit(1))
-    counts = (
-        occurrences.join(F.broadcast(candidates), "word", "left_semi")
-        .groupBy("word")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .withColumn("_one", F.lit(1))
-        .join(totals, "_one")
+    total = occurrences.agg(F.count(F.lit(1))).scalar()
+    counts = occurrences.join(F.broadcast(candidates), "word", "left_semi").groupBy("word").agg(
+        F.count(F.lit(1)).alias("n")
     )
-    return counts.where(F.col("n") >= F.lit(support) * F.col("_total")).select("word", "n")
+    return counts.where(F.col("n") >= F.lit(support) * total).select("word", "n")
 
 
 # Words as DuckDB splits them: lower-cased, split on the same six white-space characters.

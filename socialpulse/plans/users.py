@@ -525,12 +525,10 @@ def celebrity_engagement_share(t: SocialTables, k: int = 100) -> DataFrame:
         "user_id", "username", (F.col("likes_received") + F.col("comments_received")).alias("received")
     )
     head = top_k(counts, k, [F.col("received").desc(), F.col("user_id").asc()])
-    # One-row total joined on a constant key: both sides are bounded (k rows and 1 row).
-    total = counts.agg(F.sum("received").alias("_total")).withColumn("_one", F.lit(1))
-    return (
-        head.withColumn("_one", F.lit(1))
-        .join(total, "_one")
-        .select("user_id", "username", "received", half_up_ratio(F.col("received"), F.col("_total"), 6).alias("share"))
+    # The grand total is a scalar subquery: one value shipped with the plan.
+    total = counts.agg(F.sum("received")).scalar()
+    return head.select(
+        "user_id", "username", "received", half_up_ratio(F.col("received"), total, 6).alias("share")
     )
 
 
