@@ -26,9 +26,12 @@ from pyspark.sql import functions as F
 
 from socialpulse.operators.dedup import ROW_ID, winning_row_ids, with_row_id
 from socialpulse.sources.schemas import FOREIGN_KEYS, LENGTH_BOUNDS, SCHEMAS, TIME_COLUMN, required_columns
+from socialpulse.session import checkpoint_dir
 from socialpulse.sources.tables import SocialTables
 
 LOAD_ORDER = ("users", "tags", "photos", "comments", "likes", "follows", "photo_tags", "user_interactions")
+# Tables that other tables reference; their accepted ids decide the orphan rule.
+PARENT_TABLES = ("users", "tags", "photos")
 
 # Keys whose repeats are rejected as duplicates, per table; string keys compare lower-cased.
 DEDUP_KEYS: dict[str, list[tuple[str, ...]]] = {
@@ -86,13 +89,21 @@ def validate_table(name: str, df: DataFrame, accepted_ids: dict[str, DataFrame])
 
 
 def validate_tables(t: SocialTables) -> dict[str, DataFrame]:
-    """Every table with its ``reason`` column, children checked against accepted parents (lazy)."""
+    """Every table with its ``reason`` column, children checked against accepted parents.
+
+    The parents (users, tags, photos) are validated once and checkpointed to the shared
+    checkpoint folder; their children, and their own counts, read them back instead of
+    validating them again inside every child's plan.  The children stay lazy.
+    """
     validated: dict[str, DataFrame] = {}
     accepted: dict[str, DataFrame] = {}
     for name in LOAD_ORDER:
-        validated[name] = validate_table(name, t.table(name), accepted)
-        if name in ("users", "tags", "photos"):
-            accepted[name] = validated[name].where(F.col("reason").isNull()).select("id")
+        checked = validate_table(name, t.table(name), accepted)
+        if name in PARENT_TABLES:
+            checkpoint_dir(checked.sparkSession)
+            checked = checked.checkpoint()
+            accepted[name] = checked.where(F.col("reason").isNull()).select("id")
+        validated[name] = checked
     return validated
 
 
@@ -126,7 +137,7 @@ def ingest_social_tables(spark: SparkSession, source: str, target: str) -> DataF
         ).write.mode("overwrite").parquet(quarantine_path)
         validated.unpersist()
         clean = spark.read.schema(SCHEMAS[name]).parquet(clean_path)
-        if name in ("users", "tags", "photos"):
+        if name in PARENT_TABLES:
             accepted[name] = clean.select("id")
         quarantine = spark.read.parquet(quarantine_path)
         report.append(
@@ -169,7 +180,7 @@ def _validation_ctes_sql() -> str:
         ctes.append(
             f"{name}_v AS (SELECT *, CASE WHEN r IS NULL AND ({dups}) THEN 'duplicate' ELSE r END AS reason FROM {name}_0)"
         )
-        if name in ("users", "tags", "photos"):
+        if name in PARENT_TABLES:
             ctes.append(f"{name}_ok AS (SELECT id FROM {name}_v WHERE reason IS NULL)")
     return "WITH " + ",\n".join(ctes)
 
