@@ -250,6 +250,10 @@ def approx_distinct_engagers_per_tag(spark: SparkSession, root: str) -> DataFram
     return hashtags.approx_distinct_engagers_per_tag(load_tables(spark, root))
 
 
+def tag_audience_overlap(spark: SparkSession, root: str) -> DataFrame:
+    return hashtags.tag_audience_overlap(load_tables(spark, root))
+
+
 def popular_keywords(spark: SparkSession, root: str) -> DataFrame:
     return keywords.popular_keywords(load_tables(spark, root))
 

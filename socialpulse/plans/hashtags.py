@@ -224,11 +224,12 @@ def comment_keywords_by_tag(t: SocialTables, k: int = 5) -> DataFrame:
     return ranked.select("tag_name", "word_rank", "word", F.col("n").cast("long"))
 
 
-def approx_distinct_engagers_per_tag(t: SocialTables, lg_config_k: int = 14) -> DataFrame:
-    """Estimated distinct users who liked or commented on each tag's photos.
+def _tag_audience_sketches(t: SocialTables, lg_config_k: int) -> DataFrame:
+    """``tag_id, tag_name, sketch``: a HyperLogLog sketch of the users who liked or
+    commented on each tag's photos.
 
-    One HyperLogLog sketch per photo is built where the reactions are, then the sketches
-    of a tag's photos are unioned: no reaction row is copied once per tag.
+    One sketch per photo is built where the reactions are, then the sketches of a tag's
+    photos are unioned: no reaction row is copied once per tag.
     """
     reactions = (
         t.likes.select("photo_id", "user_id")
@@ -237,11 +238,49 @@ def approx_distinct_engagers_per_tag(t: SocialTables, lg_config_k: int = 14) ->
     )
     sketches = reactions.groupBy("photo_id").agg(F.hll_sketch_agg("user_id", lg_config_k).alias("sketch"))
     links = _tag_photos(t, require_photo=False).select("photo_id", "tag_id", "tag_name")
-    return (
-        links.join(sketches, "photo_id")
-        .groupBy("tag_id", "tag_name")
-        .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("double").alias("engagers"))
-        .select("tag_name", "engagers")
+    return links.join(sketches, "photo_id").groupBy("tag_id", "tag_name").agg(F.hll_union_agg("sketch").alias("sketch"))
+
+
+def approx_distinct_engagers_per_tag(t: SocialTables, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct users who liked or commented on each tag's photos."""
+    return _tag_audience_sketches(t, lg_config_k).select(
+        "tag_name", F.hll_sketch_estimate("sketch").cast("double").alias("engagers")
+    )
+
+
+def tag_audience_overlap(t: SocialTables, k: int = 20, lg_config_k: int = 14) -> DataFrame:
+    """How much of their audience the ``k`` tags with the largest audiences share, pair by pair.
+
+    A tag's audience is the set of users who liked or commented on its photos, held as
+    one HyperLogLog sketch per tag.  The ``k`` tags with the largest estimated audience
+    (ties by smaller tag id) are paired; for each pair the union of the two sketches
+    estimates ``|A u B|``, and ``|A n B| = |A| + |B| - |A u B|`` (clipped to
+    ``[0, min(|A|, |B|)]``).  ``jaccard`` is the shared audience over the union.  Only
+    the ``k`` sketch rows meet in the pairing, so its size is bounded by ``k``, not by
+    the data.  Returns ``tag_a, tag_b, audience_a, audience_b, shared_audience, jaccard``
+    with ``tag_a`` the one with the larger audience.
+    """
+    sketches = _tag_audience_sketches(t, lg_config_k).withColumn(
+        "audience", F.hll_sketch_estimate("sketch").cast("double")
+    )
+    top = top_k(sketches, k, [F.col("audience").desc(), F.col("tag_id").asc()]).withColumn(
+        "position", F.row_number().over(Window.orderBy(F.col("audience").desc(), F.col("tag_id").asc()))
+    )
+    a = top.select(*[F.col(c).alias(f"{c}_a") for c in ("position", "tag_name", "sketch", "audience")])
+    b = top.select(*[F.col(c).alias(f"{c}_b") for c in ("position", "tag_name", "sketch", "audience")])
+    pairs = a.join(b, F.col("position_a") < F.col("position_b"))
+    union = F.hll_sketch_estimate(F.hll_union("sketch_a", "sketch_b")).cast("double")
+    shared = F.least(
+        F.greatest(F.col("audience_a") + F.col("audience_b") - union, F.lit(0.0)),
+        F.least("audience_a", "audience_b"),
+    )
+    return pairs.select(
+        F.col("tag_name_a").alias("tag_a"),
+        F.col("tag_name_b").alias("tag_b"),
+        "audience_a",
+        "audience_b",
+        shared.alias("shared_audience"),
+        F.when(union > 0, shared / union).alias("jaccard"),
     )
 
 

@@ -69,3 +69,45 @@ def test_frequent_keywords_cover_the_heavy_hitters(t):
     got = {r["word"]: r["n"] for r in keywords.approx_top_keywords(t).collect()}
     assert {w for w, n in counts.items() if n >= 0.01 * total} <= set(got)
     assert all(counts[w] >= 0.005 * total and abs(n - counts[w]) <= 0.001 * total for w, n in got.items())
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.001"])
+def test_tag_audience_overlap_matches_exact_sets(spark, scale):
+    import pyarrow.parquet as pq
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+    def table(name):
+        return pq.read_table(f"{folder}/{name}.parquet").to_pandas()
+
+    tags = table("tags")
+    names = {}
+    for tag_id, tag_name in zip(tags["id"], tags["tag_name"]):
+        names.setdefault(tag_id, set()).add(tag_name)
+    links = table("photo_tags").dropna(subset=["photo_id"]).drop_duplicates()
+    engaged = {}
+    for frame in (table("likes"), table("comments")):
+        frame = frame.dropna(subset=["photo_id", "user_id"])
+        for photo, user in zip(frame["photo_id"], frame["user_id"]):
+            engaged.setdefault(int(photo), set()).add(int(user))
+    audience = {}
+    for photo, tag in zip(links["photo_id"], links["tag_id"]):
+        if tag in names and int(photo) in engaged:
+            for name in names[tag]:
+                audience.setdefault((int(tag), name), set()).update(engaged[int(photo)])
+    k = 20
+    top = sorted(audience, key=lambda key: (-len(audience[key]), key[0]))[:k]
+    expected = {}
+    for i, x in enumerate(top):
+        for y in top[i + 1 :]:
+            shared = len(audience[x] & audience[y])
+            expected[(x[1], y[1])] = (len(audience[x]), len(audience[y]), shared, shared / len(audience[x] | audience[y]))
+    got = {
+        (r["tag_a"], r["tag_b"]): (r["audience_a"], r["audience_b"], r["shared_audience"], r["jaccard"])
+        for r in hashtags.tag_audience_overlap(load_tables(spark, folder), k=k).collect()
+    }
+    assert len(expected) == k * (k - 1) // 2
+    assert set(got) == set(expected)
+    for key, want in expected.items():
+        for g, e in zip(got[key], want):
+            assert abs(g - e) <= max(0.02 * e, 1.0 if e >= 1 else 0.02)
