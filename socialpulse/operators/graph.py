@@ -84,18 +84,13 @@ def pagerank(
             block = step(block)
             done += 1
         if state is None:
-            block = _checkpointed(block)
-            change = None
-        else:
-            compared = _checkpointed(
-                block.join(state.select("node", F.col("r").alias("r_prev")), "node", "left")
-            )
-            change = compared.agg(
-                F.max(F.abs(F.col("r") - F.coalesce("r_prev", base)) / F.col("r"))
-            ).first()[0]
-            block = compared.select("node", "r")
-        state = block
-        if change is not None and change < tolerance:
+            state = _checkpointed(block)
+            continue
+        compared = _checkpointed(block.join(state.select("node", F.col("r").alias("r_prev")), "node", "left"))
+        change = compared.agg(F.max(F.abs(F.col("r") - F.coalesce("r_prev", base)) / F.col("r"))).first()[0]
+        state = compared.select("node", "r")
+        # No change to measure means no node has an in-edge: every score is the base.
+        if change is None or change < tolerance:
             break
     in_edges = state.agg(F.sum("r"), F.count(F.lit(1))).first()
     total = (in_edges[0] or 0.0) + (n - in_edges[1]) * (1.0 - damping) / n

@@ -93,3 +93,24 @@ def test_follower_pagerank_matches_power_iteration_on_tables(spark):
     assert set(got) == set(users.tolist())
     assert abs(sum(got.values()) - 1) < 1e-9
     assert max(abs(got[u] - r[i]) / r[i] for i, u in enumerate(users)) < 1e-4
+
+
+def test_pagerank_without_edges_is_uniform(spark):
+    nodes, edge_df = _graph(spark, 7, set())
+    got = {r["node"]: r["pagerank"] for r in pagerank(nodes, edge_df).collect()}
+    assert set(got) == set(range(1, 8))
+    assert all(abs(v - 1 / 7) < 1e-12 for v in got.values())
+
+
+def test_pagerank_of_a_star_matches_closed_form(spark):
+    # Leaves 2..n follow node 1, which follows nobody: node 1 is the only dangling node.
+    n = 5
+    nodes, edge_df = _graph(spark, n, {(i, 1) for i in range(2, n + 1)})
+    got = {r["node"]: r["pagerank"] for r in pagerank(nodes, edge_df).collect()}
+    # Solve r1 = (1 - d) / n + d * (r1 / n + (n - 1) * leaf), leaf = (1 - d) / n + d * r1 / n.
+    d = 0.85
+    a = np.array([[1 - d / n, -d * (n - 1)], [-d / n, 1.0]])
+    r1, leaf = np.linalg.solve(a, np.array([(1 - d) / n, (1 - d) / n]))
+    assert abs(got[1] - r1) / r1 < 1e-4
+    assert all(abs(got[i] - leaf) / leaf < 1e-4 for i in range(2, n + 1))
+    assert abs(sum(got.values()) - 1) < 1e-9
