@@ -1,7 +1,7 @@
 """Command line: run one job over the tables under a folder and write its result.
 
     python -m socialpulse list
-    python -m socialpulse run top_engagement_rate --root s3://bucket/social --out s3://bucket/reports/top
+    python -m socialpulse run top_engagement_rate --root hdfs:///data/social --out hdfs:///reports/top
 """
 
 from __future__ import annotations
