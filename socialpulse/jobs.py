@@ -254,6 +254,14 @@ def tag_audience_overlap(spark: SparkSession, root: str) -> DataFrame:
     return hashtags.tag_audience_overlap(load_tables(spark, root))
 
 
+def follower_growth_monthly(spark: SparkSession, root: str) -> DataFrame:
+    return follows.follower_growth_monthly(load_tables(spark, root))
+
+
+def like_decay_by_age(spark: SparkSession, root: str) -> DataFrame:
+    return photos.like_decay_by_age(load_tables(spark, root))
+
+
 def popular_keywords(spark: SparkSession, root: str) -> DataFrame:
     return keywords.popular_keywords(load_tables(spark, root))
 

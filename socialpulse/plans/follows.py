@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from socialpulse.functions.calendar import month_start
 from socialpulse.functions.numeric import half_up_ratio
 from socialpulse.functions.numeric import half_up_ratio_sql as _half_up_sql
 from socialpulse.operators.graph import connected_components, pagerank
@@ -109,6 +110,44 @@ FROM e a JOIN e b ON a.s = b.d AND a.d = b.s WHERE a.s < a.d AND a.ts <> b.ts GR
 """
 
 
+def follower_growth_monthly(t: SocialTables) -> DataFrame:
+    """Followers each account gained per calendar month, with its running total.
+
+    A follower counts once per account, in the month of the earliest dated row of the
+    edge; self-follows and edges without any dated row are left out.  Edges are first
+    reduced to one row each and then counted per account and month (both partial
+    aggregates), so the running total is a window over one account's months only: a
+    celebrity account contributes one row per month, not one per follower.  Returns
+    ``user_id, month, new_followers, followers_to_date``.
+    """
+    first = (
+        t.follows.where((F.col("follower_id") != F.col("followee_id")) & F.col("created_at").isNotNull())
+        .groupBy("followee_id", "follower_id")
+        .agg(F.min("created_at").alias("first_at"))
+    )
+    monthly = first.groupBy(F.col("followee_id").alias("user_id"), month_start(F.col("first_at")).alias("month")).agg(
+        F.count(F.lit(1)).alias("new_followers")
+    )
+    to_date = Window.partitionBy("user_id").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return monthly.select(
+        "user_id", "month", "new_followers", F.sum("new_followers").over(to_date).alias("followers_to_date")
+    )
+
+
+FOLLOWER_GROWTH_MONTHLY_SQL = """
+WITH e AS (
+  SELECT followee_id, follower_id, min(created_at) AS first_at FROM follows
+  WHERE follower_id <> followee_id AND created_at IS NOT NULL GROUP BY 1, 2
+), m AS (
+  SELECT followee_id AS user_id, CAST(date_trunc('month', first_at) AS DATE) AS month, count(*) AS n
+  FROM e GROUP BY 1, 2
+)
+SELECT user_id, month, CAST(n AS BIGINT) AS new_followers,
+  CAST(sum(n) OVER (PARTITION BY user_id ORDER BY month) AS BIGINT) AS followers_to_date
+FROM m
+"""
+
+
 def _user_nodes(t: SocialTables) -> DataFrame:
     return t.distinct_users.select(F.col("id").alias("node"))
 

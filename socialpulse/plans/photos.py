@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from socialpulse.functions.calendar import post_hour, post_weekday
@@ -148,6 +148,54 @@ FROM photos p WHERE p.created_dat IS NOT NULL
 """
 
 
+def like_decay_by_age(t: SocialTables) -> DataFrame:
+    """How attention fades: likes by the photo's age, in whole days, when they arrived.
+
+    For every dated like at or after its photo's posting time, the age is the number of
+    whole days between the two.  Per age: likes, photos liked at that age, and the share
+    of all such likes that arrived at that age or younger (rounded half up to 6 places).
+    Likes are collapsed per photo and instant before they meet the photos (a viral photo
+    is one hot key; adaptive execution splits its join partition), and counted per photo
+    and age before the ages are summed.  The running share is a window over the distinct
+    ages, a number bounded by the time span of the data in days.  Returns
+    ``days_since_post, likes, photos, cumulative_share``.
+    """
+    photos = _photo_times(t)
+    micros = F.unix_micros(F.col("ts").cast("timestamp")) - F.unix_micros(F.col("created_dat").cast("timestamp"))
+    per_photo_age = (
+        _reactions(t.likes)
+        .join(photos.select("photo_id", "created_dat"), "photo_id")
+        .where(F.col("ts") >= F.col("created_dat"))
+        .groupBy("photo_id", F.floor(micros / F.lit(86_400_000_000)).cast("long").alias("days_since_post"))
+        .agg(F.sum("_n").alias("likes"))
+    )
+    per_age = per_photo_age.groupBy("days_since_post").agg(
+        F.sum("likes").cast("long").alias("likes"), F.count(F.lit(1)).alias("photos")
+    )
+    younger = Window.orderBy("days_since_post").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    everything = Window.partitionBy()
+    return per_age.select(
+        "days_since_post",
+        "likes",
+        "photos",
+        half_up_ratio(F.sum("likes").over(younger), F.sum("likes").over(everything), 6).alias("cumulative_share"),
+    )
+
+
+LIKE_DECAY_BY_AGE_SQL = f"""
+WITH r AS (
+  SELECT l.photo_id,
+    CAST(floor((epoch_us(l.created_at) - epoch_us(p.created_dat)) / 86400000000) AS BIGINT) AS d
+  FROM likes l JOIN photos p ON p.id = l.photo_id
+  WHERE p.created_dat IS NOT NULL AND l.created_at IS NOT NULL AND l.created_at >= p.created_dat
+), g AS (SELECT d, count(*) AS likes, count(DISTINCT photo_id) AS photos FROM r GROUP BY d),
+c AS (SELECT *, sum(likes) OVER (ORDER BY d) AS upto, sum(likes) OVER () AS total FROM g)
+SELECT d AS days_since_post, CAST(likes AS BIGINT) AS likes, CAST(photos AS BIGINT) AS photos,
+  {_half_up_sql('upto', 'total', 6)} AS cumulative_share
+FROM c
+"""
+
+
 def time_to_first_engagement(t: SocialTables) -> DataFrame:
     """How long each dated photo waited for its first like or comment at or after posting."""
     photos = _photo_times(t)

@@ -61,6 +61,8 @@ CASES = [
     (follows.follow_backs, {}, follows.FOLLOW_BACKS_SQL),
     (follows.follow_reciprocity, {}, follows.FOLLOW_RECIPROCITY_SQL),
     (follows.follow_back_latency, {}, follows.FOLLOW_BACK_LATENCY_SQL),
+    (follows.follower_growth_monthly, {}, follows.FOLLOWER_GROWTH_MONTHLY_SQL),
+    (photos.like_decay_by_age, {}, photos.LIKE_DECAY_BY_AGE_SQL),
     (audits.audit_unique, {}, audits.AUDIT_UNIQUE_SQL),
     (audits.audit_not_null, {}, audits.AUDIT_NOT_NULL_SQL),
     (audits.audit_foreign_keys, {}, audits.AUDIT_FOREIGN_KEYS_SQL),
