@@ -1,21 +1,41 @@
 """Iterative graph algorithms on edge DataFrames: PageRank and connected components.
 
-Each step is a join of the edge list with the current node state followed by an
-aggregate on the receiving node, so the work of one step is spread over the edge
-partitions and only per-node partial sums cross the network.  The state is checkpointed
-to the shared checkpoint folder every few steps: the plan stays short, and a lost
-executor recomputes from the last checkpoint instead of from the first step.  The
-checkpoint keeps the state's hash partitioning, so the edge list, partitioned once by
-source, is not shuffled again.
+The edge list is written once as a table bucketed on the source node, in the shared
+checkpoint folder.  Each step joins it with the current per-node state (hashed per
+bucket, the edges streamed past it: neither shuffled nor sorted) and aggregates on the
+receiving node with a partial aggregate, so only per-node partial results cross the
+network.  The state is checkpointed every few steps: plans stay short, and a lost
+executor recomputes from the last checkpoint instead of from the first step.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from socialpulse.session import checkpoint_dir
+from socialpulse.session import checkpoint_dir, scratch_path
+
+
+def _bucketed_by_source(edges: DataFrame, name: str) -> DataFrame:
+    """``edges`` written once as a table bucketed on ``src``, in the shared checkpoint folder.
+
+    A bucketed scan reports its hash partitioning to the planner (a checkpoint under
+    adaptive execution does not), so every join of the edges with per-node state, itself
+    hash-partitioned on the node by its aggregate, leaves the edges where they are: each
+    step shuffles per-node partial sums only, never the edge list.  Returns the table and
+    its name, to be dropped from the catalog once the iterations are done (the files stay
+    in the checkpoint folder, like every checkpoint).
+    """
+    spark = edges.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    table = f"{name}_{uuid.uuid4().hex[:12]}"
+    edges.repartition(parts, "src").write.bucketBy(parts, "src").option("path", scratch_path(spark, table)).saveAsTable(
+        table
+    )
+    return spark.table(table), table
 
 
 def _checkpointed(df: DataFrame) -> DataFrame:
@@ -62,8 +82,9 @@ def pagerank(
         return nodes.select("node", F.lit(0.0).alias("pagerank")).limit(0)
     base = F.lit((1.0 - damping) / n)
     out_degree = edges.groupBy("src").agg(F.count(F.lit(1)).alias("out_degree"))
-    weighted = _checkpointed(
-        edges.join(out_degree, "src").select("src", "dst", (F.lit(damping) / F.col("out_degree")).alias("w"))
+    weighted, weighted_table = _bucketed_by_source(
+        edges.join(out_degree, "src").select("src", "dst", (F.lit(damping) / F.col("out_degree")).alias("w")),
+        "pagerank_edges",
     )
 
     def step(scores: DataFrame | None) -> DataFrame:
@@ -71,7 +92,10 @@ def pagerank(
         if scores is None:
             passed = weighted.select("dst", (base * F.col("w")).alias("part"))
         else:
-            passed = weighted.join(scores.select(F.col("node").alias("src"), "r"), "src", "left").select(
+            # Hash the per-node scores of each bucket and stream the edges past them: the
+            # edges are neither shuffled nor sorted.
+            scores = scores.select(F.col("node").alias("src"), "r").hint("shuffle_hash")
+            passed = weighted.join(scores, "src", "left").select(
                 "dst", (F.coalesce("r", base) * F.col("w")).alias("part")
             )
         return passed.groupBy(F.col("dst").alias("node")).agg((base + F.sum("part")).alias("r"))
@@ -92,6 +116,7 @@ def pagerank(
         # No change to measure means no node has an in-edge: every score is the base.
         if change is None or change < tolerance:
             break
+    nodes.sparkSession.sql(f"DROP TABLE IF EXISTS {weighted_table}")
     in_edges = state.agg(F.sum("r"), F.count(F.lit(1))).first()
     total = (in_edges[0] or 0.0) + (n - in_edges[1]) * (1.0 - damping) / n
     scored = nodes.join(state, "node", "left").select(
@@ -114,11 +139,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int
         .where(F.col("src") != F.col("dst"))
         .distinct()
     )
-    both = _checkpointed(both)
+    both, both_table = _bucketed_by_source(both, "component_edges")
     labels = nodes.select("node", F.col("node").alias("label"))
     for _ in range(max_iterations):
         proposals = (
-            both.join(labels.select(F.col("node").alias("src"), "label"), "src")
+            both.join(labels.select(F.col("node").alias("src"), "label").hint("shuffle_hash"), "src")
             .groupBy(F.col("dst").alias("node"))
             .agg(F.min("label").alias("proposal"))
         )
@@ -134,5 +159,6 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int
         labels = jumped.select("node", "label")
         if changed == 0:
             break
+    nodes.sparkSession.sql(f"DROP TABLE IF EXISTS {both_table}")
     return labels
 
