@@ -39,7 +39,11 @@ def _bucketed_by_source(edges: DataFrame, name: str) -> DataFrame:
 
 
 def _checkpointed(df: DataFrame) -> DataFrame:
-    """``df`` written to the shared checkpoint folder, keeping its partitioning.
+    """``df`` written to the shared checkpoint folder, its lineage cut.
+
+    Under adaptive execution the checkpoint does not report the partitioning it was
+    written with, so the next join shuffles it again; only per-node state is
+    checkpointed here, and the edges it meets are in a bucketed table instead.
 
     The rows are cached first so that the checkpoint writes them instead of computing the
     iteration a second time; the cache is released once the checkpoint holds them.
