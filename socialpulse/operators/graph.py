@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from socialpulse.session import checkpoint_dir, scratch_path
 
 
-def _bucketed_by_source(edges: DataFrame, name: str) -> DataFrame:
+def _bucketed_by_source(edges: DataFrame, name: str) -> tuple[DataFrame, str]:
     """``edges`` written once as a table bucketed on ``src``, in the shared checkpoint folder.
 
     A bucketed scan reports its hash partitioning to the planner (a checkpoint under
