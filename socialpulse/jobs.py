@@ -262,6 +262,10 @@ def like_decay_by_age(spark: SparkSession, root: str) -> DataFrame:
     return photos.like_decay_by_age(load_tables(spark, root))
 
 
+def engagement_per_follower(spark: SparkSession, root: str) -> DataFrame:
+    return users.engagement_per_follower(load_tables(spark, root))
+
+
 def popular_keywords(spark: SparkSession, root: str) -> DataFrame:
     return keywords.popular_keywords(load_tables(spark, root))
 

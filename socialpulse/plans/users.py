@@ -363,6 +363,47 @@ INFLUENCER_CANDIDATES_SQL = _influencer_sql("given")
 INFLUENCER_CANDIDATES_RECEIVED_SQL = _influencer_sql("received")
 
 
+def engagement_per_follower(t: SocialTables) -> DataFrame:
+    """Likes and comments received per follower, for every posting user with followers.
+
+    Tells accounts whose audience reacts from accounts that only have a large audience.
+    Followers are follows rows naming the user as followee, as in ``follower_counts``;
+    received likes and comments are rows on the user's photos.  The ratio is rounded
+    half up to 4 places.  Each count is a per-user aggregate joined once per user, so a
+    celebrity account or a viral photo never fans out a join.
+    """
+    counts = user_counts(t, ["posts", "followers", "likes_received", "comments_received"]).where(
+        (F.col("posts") > 0) & (F.col("followers") > 0)
+    )
+    return counts.select(
+        "user_id",
+        "username",
+        "posts",
+        "followers",
+        "likes_received",
+        "comments_received",
+        half_up_ratio(F.col("likes_received") + F.col("comments_received"), F.col("followers"), 4).alias(
+            "engagement_per_follower"
+        ),
+    )
+
+
+ENGAGEMENT_PER_FOLLOWER_SQL = f"""
+WITH c AS (
+  SELECT u.id AS user_id, u.username,
+    CAST((SELECT count(*) FROM photos p WHERE p.user_id = u.id) AS BIGINT) AS posts,
+    CAST((SELECT count(*) FROM follows f WHERE f.followee_id = u.id) AS BIGINT) AS followers,
+    CAST((SELECT count(*) FROM likes l JOIN photos p ON l.photo_id = p.id WHERE p.user_id = u.id) AS BIGINT)
+      AS likes_received,
+    CAST((SELECT count(*) FROM comments c JOIN photos p ON c.photo_id = p.id WHERE p.user_id = u.id) AS BIGINT)
+      AS comments_received
+  FROM {_USERS_SQL} u
+)
+SELECT *, {_half_up_sql('likes_received + comments_received', 'followers', 4)} AS engagement_per_follower
+FROM c WHERE posts > 0 AND followers > 0
+"""
+
+
 def user_segments(t: SocialTables, low: int = 100, high: int = 150, new_year: int = 2017) -> DataFrame:
     """Label every posting user by engagement given and by sign-up cohort."""
     counts = user_counts(t, ["posts", "likes_given", "comments_given"]).where(F.col("posts") > 0)

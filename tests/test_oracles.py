@@ -39,6 +39,7 @@ CASES = [
     (users.user_engagement_profile, {}, users.USER_ENGAGEMENT_PROFILE_SQL),
     (users.repeat_commenters, {}, users.REPEAT_COMMENTERS_SQL),
     (users.user_churn_by_month, {}, users.USER_CHURN_BY_MONTH_SQL),
+    (users.engagement_per_follower, {}, users.ENGAGEMENT_PER_FOLLOWER_SQL),
     (hashtags.hashtag_pair_lift, {}, hashtags.HASHTAG_PAIR_LIFT_SQL),
     (sessions.like_sessions, {}, sessions.LIKE_SESSIONS_SQL),
     (photos.photo_engagement_profile, {}, photos.PHOTO_ENGAGEMENT_PROFILE_SQL),
