@@ -114,3 +114,24 @@ def test_pagerank_of_a_star_matches_closed_form(spark):
     assert abs(got[1] - r1) / r1 < 1e-4
     assert all(abs(got[i] - leaf) / leaf < 1e-4 for i in range(2, n + 1))
     assert abs(sum(got.values()) - 1) < 1e-9
+
+
+def test_bucketed_edges_meet_node_state_without_a_shuffle(spark):
+    from pyspark.sql import functions as F
+
+    from socialpulse.operators.graph import _bucketed_by_source
+
+    edges = spark.createDataFrame([(1, 2), (2, 3), (3, 1), (3, 2)], "src bigint, dst bigint")
+    table, name = _bucketed_by_source(edges, "plan_check")
+    try:
+        state = table.groupBy(F.col("dst").alias("src")).agg(F.count(F.lit(1)).alias("r")).hint("shuffle_hash")
+        joined = table.join(state, "src", "left")
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        # The only exchange is the aggregate's; the bucketed edges are read in place.
+        assert plan.count("Exchange hashpartitioning") == 1
+        assert "Bucketed: true" in plan
+        assert sorted(tuple(r) for r in joined.select("src", "dst", "r").collect()) == [
+            (1, 2, 1), (2, 3, 2), (3, 1, 1), (3, 2, 1)
+        ]
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
