@@ -129,40 +129,48 @@ def pagerank(
     return scored
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int = 100) -> DataFrame:
-    """The smallest node id of each node's component, ignoring edge direction.
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """The smallest node of each node's component as ``label``, ignoring edge direction.
 
-    Alternates min-label propagation over the edges with pointer jumping (a node takes
-    the label of its label), which shortens long chains geometrically.  ``nodes`` has a
-    column ``node``; ``edges`` has ``src, dst``.
+    ``nodes`` has a column ``node``; ``edges`` has ``src, dst`` of the same type, which only
+    needs an order.  Edges with a null end or from a node to itself connect nothing.
+
+    Alternates the large-star and small-star steps of Kiveris et al. (2014): every edge is
+    pulled towards the smallest neighbour of its ends until each node hangs directly on the
+    smallest node of its component.  Chains shrink geometrically, and the loop ends only
+    when that state is reached.  The smallest neighbours are written before the edges are
+    joined with them, so that adaptive execution can split the edges of a hot node.
     """
-    checkpoint_dir(nodes.sparkSession)
-    both = (
-        edges.select("src", "dst")
-        .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-        .where(F.col("src") != F.col("dst"))
+    spark = edges.sparkSession
+
+    def written(df: DataFrame) -> DataFrame:
+        path = scratch_path(spark, "components")
+        df.write.parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
+
+    links = written(
+        edges.where(F.col("src") != F.col("dst"))
+        .select(F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("low"))
         .distinct()
     )
-    both, both_table = _bucketed_by_source(both, "component_edges")
-    labels = nodes.select("node", F.col("node").alias("label"))
-    for _ in range(max_iterations):
-        proposals = (
-            both.join(labels.select(F.col("node").alias("src"), "label").hint("shuffle_hash"), "src")
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.min("label").alias("proposal"))
-        )
-        lowered = labels.join(proposals, "node", "left").select(
-            "node", F.least("label", F.coalesce("proposal", "label")).alias("label"), F.col("label").alias("before")
+    while not links.isEmpty():
+        nearest = written(
+            links.unionByName(links.select(F.col("low").alias("node"), F.col("node").alias("low")))
+            .groupBy("node")
+            .agg(F.min("low").alias("nearest"))
+            .select(F.col("node").alias("low"), F.least("node", "nearest").alias("nearest"))
         )
-        hop = lowered.select(F.col("node").alias("target"), F.col("label").alias("target_label"))
-        jumped = lowered.join(hop, lowered["label"] == hop["target"], "left").select(
-            "node", F.least("label", F.coalesce("target_label", "label")).alias("label"), "before"
+        pulled = written(links.join(nearest, "low").select("node", F.col("nearest").alias("low")).distinct())
+        lowest = written(pulled.groupBy("node").agg(F.min("low").alias("lowest")))
+        rest = pulled.join(lowest, "node").where(F.col("low") != F.col("lowest"))
+        links = written(
+            rest.select(F.col("low").alias("node"), F.col("lowest").alias("low"))
+            .unionByName(lowest.select("node", F.col("lowest").alias("low")))
+            .distinct()
         )
-        jumped = _checkpointed(jumped)
-        changed = jumped.where(F.col("label") != F.col("before")).limit(1).count()
-        labels = jumped.select("node", "label")
-        if changed == 0:
+        # Done when every node has one link, and that link's end has none of its own.
+        roots = links.select(F.col("low").alias("node")).distinct()
+        hanging = links.join(roots, "node", "left_semi")
+        if links.count() == lowest.count() and hanging.isEmpty():
             break
-    nodes.sparkSession.sql(f"DROP TABLE IF EXISTS {both_table}")
-    return labels
-
+    return nodes.select("node").join(links, "node", "left").select("node", F.coalesce("low", "node").alias("label"))
