@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from socialpulse.functions.calendar import month_start
+from socialpulse.functions.calendar import month_start, seconds_between
 from socialpulse.functions.numeric import half_up_ratio
 from socialpulse.functions.numeric import half_up_ratio_sql as _half_up_sql
 from socialpulse.operators.graph import connected_components, pagerank
@@ -92,9 +92,9 @@ def follow_back_latency(t: SocialTables) -> DataFrame:
     backward = edges.where(F.col("src") > F.col("dst")).select(
         F.col("dst").alias("src"), F.col("src").alias("dst"), F.col("ts").alias("ts_back")
     )
-    micros = F.abs(F.unix_micros(F.col("ts").cast("timestamp")) - F.unix_micros(F.col("ts_back").cast("timestamp")))
+    delay = F.abs(seconds_between(F.col("ts"), F.col("ts_back")))
     pairs = forward.join(backward, ["src", "dst"]).where(F.col("ts") != F.col("ts_back"))
-    return pairs.groupBy(F.floor(micros / F.lit(86_400_000_000)).cast("long").alias("delay_days")).agg(
+    return pairs.groupBy(F.floor(delay / 86_400).cast("long").alias("delay_days")).agg(
         F.count(F.lit(1)).alias("pairs")
     )
 

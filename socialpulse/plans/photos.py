@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from socialpulse.functions.calendar import post_hour, post_weekday
+from socialpulse.functions.calendar import post_hour, post_weekday, seconds_between
 from socialpulse.functions.numeric import half_up_ratio
 from socialpulse.functions.numeric import half_up_ratio_sql as _half_up_sql
 from socialpulse.operators.profiles import photo_counts, zero_fill_join
@@ -161,12 +161,12 @@ def like_decay_by_age(t: SocialTables) -> DataFrame:
     ``days_since_post, likes, photos, cumulative_share``.
     """
     photos = _photo_times(t)
-    micros = F.unix_micros(F.col("ts").cast("timestamp")) - F.unix_micros(F.col("created_dat").cast("timestamp"))
+    age = seconds_between(F.col("created_dat"), F.col("ts"))
     per_photo_age = (
         _reactions(t.likes)
         .join(photos.select("photo_id", "created_dat"), "photo_id")
         .where(F.col("ts") >= F.col("created_dat"))
-        .groupBy("photo_id", F.floor(micros / F.lit(86_400_000_000)).cast("long").alias("days_since_post"))
+        .groupBy("photo_id", F.floor(age / 86_400).cast("long").alias("days_since_post"))
         .agg(F.sum("_n").alias("likes"))
     )
     per_age = per_photo_age.groupBy("days_since_post").agg(
@@ -213,9 +213,9 @@ def time_to_first_engagement(t: SocialTables) -> DataFrame:
         .agg(F.min("ts").alias("first_at"))
     )
     out = photos.join(first, "photo_id", "left")
-    wait = F.unix_micros(F.col("first_at").cast("timestamp")) - F.unix_micros(F.col("created_dat").cast("timestamp"))
+    wait = seconds_between(F.col("created_dat"), F.col("first_at"))
     return out.select(
-        "photo_id", "user_id", "first_at", F.floor(wait / F.lit(1_000_000)).cast("long").alias("wait_seconds")
+        "photo_id", "user_id", "first_at", F.floor(wait).cast("long").alias("wait_seconds")
     )
 
 

@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from socialpulse.functions.calendar import hour_start, seconds_between
 from socialpulse.sources.tables import SocialTables
 
 
@@ -30,7 +31,7 @@ def like_sessions(t: SocialTables, gap_minutes: int = 30) -> DataFrame:
         t.likes.where(F.col("created_at").isNotNull() & F.col("user_id").isNotNull())
         .groupBy("user_id", F.col("created_at").alias("ts"))
         .agg(F.count(F.lit(1)).alias("n"))
-        .withColumn("chunk", F.date_trunc("hour", F.col("ts")).cast("timestamp_ntz"))
+        .withColumn("chunk", hour_start(F.col("ts")))
     )
     in_chunk = Window.partitionBy("user_id", "chunk").orderBy("ts")
     marked = instants.withColumn(
@@ -55,9 +56,7 @@ def like_sessions(t: SocialTables, gap_minutes: int = 30) -> DataFrame:
     sessions = keyed.groupBy("user_id", "key").agg(
         F.min("start").alias("session_start"), F.max("end").alias("session_end"), F.sum("likes").alias("likes")
     )
-    seconds = (
-        F.unix_micros(F.col("session_end").cast("timestamp")) - F.unix_micros(F.col("session_start").cast("timestamp"))
-    ) / F.lit(1_000_000)
+    seconds = seconds_between(F.col("session_start"), F.col("session_end"))
     return sessions.select(
         "user_id", "session_start", "session_end", "likes", F.floor(seconds).cast("long").alias("duration_seconds")
     )
