@@ -35,8 +35,12 @@ def winning_row_ids(df: DataFrame, keys: Sequence[Column], order_by: Sequence[st
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str | Column], order_by: Sequence[str] = ()) -> DataFrame:
-    """The first row of each key by ``order_by`` ascending with nulls last (ties by every column)."""
-    tagged = with_row_id(df)
-    key_columns = [F.col(k) if isinstance(k, str) else k for k in keys]
-    winners = winning_row_ids(tagged, key_columns, order_by)
-    return tagged.join(winners, ROW_ID, "left_semi").drop(ROW_ID)
+    """The first row of each key by ``order_by`` ascending with nulls last (ties by every column).
+
+    The whole row is the aggregate's value, so the result does not depend on the order in
+    which ``df`` delivers its rows.
+    """
+    ranks = [part for i, c in enumerate(order_by) for part in (F.col(c).isNull().alias(f"n{i}"), F.col(c).alias(f"o{i}"))]
+    row = F.struct(*(F.col(c) for c in df.columns))
+    named = [F.col(k).alias(f"k{i}") if isinstance(k, str) else k.alias(f"k{i}") for i, k in enumerate(keys)]
+    return df.groupBy(*named).agg(F.min(F.struct(*ranks, row.alias("row"))).alias("first")).select("first.row.*")
