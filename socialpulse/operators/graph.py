@@ -120,6 +120,8 @@ def pagerank(
         # No change to measure means no node has an in-edge: every score is the base.
         if change is None or change < tolerance:
             break
+    else:
+        raise RuntimeError(f"PageRank has not converged within max_iterations={max_iterations} steps")
     nodes.sparkSession.sql(f"DROP TABLE IF EXISTS {weighted_table}")
     in_edges = state.agg(F.sum("r"), F.count(F.lit(1))).first()
     total = (in_edges[0] or 0.0) + (n - in_edges[1]) * (1.0 - damping) / n

@@ -23,13 +23,14 @@ FEATURES = (
 )
 
 
-def user_activity_clusters(t: SocialTables, k: int = 5, seed: int = 7, max_iter: int = 20) -> DataFrame:
+def user_activity_clusters(t: SocialTables, k: int = 5, seed: int = 7, max_iter: int = 500) -> DataFrame:
     """Assign every user to one of ``k`` segments of similar activity.
 
     Counts are heavy-tailed (celebrity accounts, a viral photo), so each is taken as
     ``log(1 + n)`` and standardised before k-means|| (distributed initialisation and
     Lloyd iterations, one pass over the users per iteration).  The features are
-    checkpointed once, so the joins behind them run a single time.  Returns
+    checkpointed once, so the joins behind them run a single time.  Raises an error if the
+    centres still move after ``max_iter`` iterations.  Returns
     ``user_id, cluster`` and the features used.
     """
     profile = user_counts(t, list(FEATURES))
@@ -46,5 +47,7 @@ def user_activity_clusters(t: SocialTables, k: int = 5, seed: int = 7, max_iter:
         ]
     )
     model = pipeline.fit(logged)
+    if model.stages[-1].summary.numIter >= max_iter:
+        raise RuntimeError(f"k-means has not converged within max_iter={max_iter} iterations")
     assigned = model.transform(logged)
     return assigned.select("user_id", F.col("cluster").cast("long").alias("cluster"), *[f"log_{c}" for c in FEATURES])
