@@ -29,13 +29,22 @@ class StreamSource:
 
     def read(self, spark: SparkSession) -> DataFrame:
         reader = spark.readStream.schema(SCHEMAS[self.table])
-        if self.pattern:
-            reader = reader.option("pathGlobFilter", self.pattern)
         if self.max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_trigger)
+        if self.pattern and is_folder(spark, f"{self.folder}/{self.pattern}"):
+            return reader.parquet(f"{self.folder}/{self.pattern}")
+        if self.pattern:
+            reader = reader.option("pathGlobFilter", self.pattern)
         return reader.parquet(self.folder)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder in whatever file system holds it."""
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    store = location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return store.exists(location) and store.getFileStatus(location).isDirectory()
+
+
 def table_source(location: str, table: str, max_files_per_trigger: int | None = None) -> StreamSource:
     """The stream of ``location/<table>.parquet`` (a folder of part files or a single file)."""
     return StreamSource(table, location, f"{table}.parquet", max_files_per_trigger)
