@@ -41,5 +41,5 @@ def fold_string(value: str | None) -> str | None:
 
 @F.pandas_udf(T.StringType())
 def fold_label(values: pd.Series) -> pd.Series:
-    """Vectorised :func:`fold_string`; apply it to distinct values, not to every row."""
-    return values.map(fold_string, na_action="ignore")
+    """:func:`fold_string` for a column, called once per distinct value of a batch."""
+    return values.map({value: fold_string(value) for value in values.dropna().unique()})

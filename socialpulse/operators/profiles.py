@@ -21,15 +21,6 @@ def rows_per_key(df: DataFrame, key: str, name: str, as_key: str) -> DataFrame:
     return df.where(F.col(key).isNotNull()).groupBy(F.col(key).alias(as_key)).agg(F.count(F.lit(1)).alias(name))
 
 
-def distinct_per_key(df: DataFrame, key: str, value: str, name: str, as_key: str) -> DataFrame:
-    """``(as_key, name)``: the number of distinct non-null ``value`` per value of ``key``."""
-    return (
-        df.where(F.col(key).isNotNull())
-        .groupBy(F.col(key).alias(as_key))
-        .agg(F.count_distinct(value).alias(name))
-    )
-
-
 def zero_fill_join(base: DataFrame, key: str, parts: Sequence[DataFrame]) -> DataFrame:
     """Left-join each one-row-per-key ``part`` to ``base`` and turn missing counts into 0."""
     out = base

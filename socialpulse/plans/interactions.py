@@ -28,11 +28,10 @@ def relabel(records: DataFrame, column: str = "engagement_type", old: str = "lik
     """Replace every label equal to ``old`` after case folding and accent removal by ``new``.
 
     White space and other word forms are kept ('Liked' and ' Like' stay); the row count
-    and every other column are unchanged.
+    and every other column are unchanged.  Labels are folded where they are read, each distinct
+    one once per batch, so no row is shuffled.
     """
-    folds = _label_folds(records, column).where(F.col("folded") == F.lit(old)).select(column, F.lit(True).alias("_hit"))
-    columns = [F.when(F.col("_hit"), F.lit(new)).otherwise(F.col(c)).alias(c) if c == column else F.col(c) for c in records.columns]
-    return records.join(folds, column, "left").select(*columns)
+    return records.withColumn(column, F.when(fold_label(F.col(column)) == old, F.lit(new)).otherwise(F.col(column)))
 
 
 def relabel_interactions(t: SocialTables, output: str | None = None) -> DataFrame:
