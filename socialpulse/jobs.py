@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from socialpulse.operators import audits
-from socialpulse.plans import clusters, follows, hashtags, interactions, keywords, photos, sessions, users
+from socialpulse.plans import audience, clusters, follows, hashtags, interactions, keywords, photos, sessions, users
 from socialpulse.session import scratch_path
 from socialpulse.sources import ingest, loading
 from socialpulse.sources.tables import load_tables
@@ -345,3 +345,20 @@ def hashtag_pair_lift(spark: SparkSession, root: str) -> DataFrame:
 
 def like_sessions(spark: SparkSession, root: str) -> DataFrame:
     return sessions.like_sessions(load_tables(spark, root))
+
+
+# Audiences and interests.
+def clean_users(spark: SparkSession, root: str) -> DataFrame:
+    return _written(spark, audience.clean_users(load_tables(spark, root)), "clean_users")
+
+
+def tag_follower_reach(spark: SparkSession, root: str) -> DataFrame:
+    return audience.tag_follower_reach(load_tables(spark, root))
+
+
+def user_tag_interests(spark: SparkSession, root: str) -> DataFrame:
+    return audience.user_tag_interests(load_tables(spark, root))
+
+
+def audience_active_hour(spark: SparkSession, root: str) -> DataFrame:
+    return audience.audience_active_hour(load_tables(spark, root))
