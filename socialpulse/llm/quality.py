@@ -113,11 +113,13 @@ def judge_quality(docs: DataFrame, labels: DataFrame, quantile: float = 0.995, s
     scored = written(perplexities(docs.select("doc_id", "lang", "text"), surprise), "perplexities")
     known = scored.join(good, "doc_id", "left_semi")
     limit = F.percentile_approx("perplexity", F.lit(quantile), F.lit(10_000)) * slack
-    limits = known.groupBy("lang").agg(limit.alias("own"))
+    # Written, so that the planner knows its size: a row per language.  It is then sent to all
+    # tasks instead of gathering each language's documents in one.
+    limits = written(known.where("lang IS NOT NULL").groupBy("lang").agg(limit.alias("own")), "quality-thresholds")
     overall = known.agg(limit.alias("overall")).first()["overall"]
     threshold = F.coalesce("own", F.lit(overall).cast("double"), F.lit(float("inf")))
     return (
-        scored.join(limits.where("lang IS NOT NULL"), "lang", "left")
+        scored.join(limits, "lang", "left")
         .withColumn("threshold", threshold)
         .select("doc_id", "lang", "perplexity", "threshold", F.coalesce(F.expr("perplexity <= threshold"), F.lit(False)).alias("keep"))
     )
