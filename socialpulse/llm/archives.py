@@ -28,7 +28,8 @@ ARC_FIELDS = {
     "1": "URL IP-address Archive-date Content-type Archive-length",
     "2": "URL IP-address Archive-date Content-type Result-code Checksum Location Offset Filename Archive-length",
 }
-READ_BYTES = 1 << 20
+#: Small, as what follows a gzip member is copied once for every member.
+READ_BYTES = 1 << 16
 
 
 class Stream:
@@ -36,41 +37,42 @@ class Stream:
 
     def __init__(self, file):
         self.file = file
-        self.data = b""
+        self.data = bytearray()
         first = file.read(READ_BYTES)
         self.gzip = zlib.decompressobj(31) if first[:2] == b"\x1f\x8b" else None
         self._add(first)
 
     def _add(self, raw: bytes) -> None:
-        parts = [self.data]
         while raw and self.gzip:
-            parts.append(self.gzip.decompress(raw))
+            self.data += self.gzip.decompress(raw)
             raw = self.gzip.unused_data
             if self.gzip.eof:
                 self.gzip = zlib.decompressobj(31)
-        self.data = b"".join(parts) + raw
+        self.data += raw
 
     def _more(self) -> bool:
         raw = self.file.read(READ_BYTES)
         self._add(raw)
         return bool(raw)
 
+    def _take(self, size: int) -> bytes:
+        taken = bytes(self.data[:size])
+        del self.data[:size]
+        return taken
+
     def line(self) -> bytes | None:
         """The next line without its end; null after the last."""
-        while b"\n" not in self.data:
+        while (end := self.data.find(b"\n")) < 0:
             if not self._more():
-                line, self.data = self.data, b""
-                return line or None
-        line, _, self.data = self.data.partition(b"\n")
-        return line.rstrip(b"\r")
+                return self._take(len(self.data)) or None
+        return self._take(end + 1).rstrip(b"\r\n")
 
     def block(self, size: int) -> bytes:
         """The next ``size`` bytes; an error if the file ends before."""
         while len(self.data) < size:
             if not self._more():
                 raise ValueError(f"the file ends {size - len(self.data)} bytes before its record does")
-        block, self.data = self.data[:size], self.data[size:]
-        return block
+        return self._take(size)
 
 
 def read_arc(path: str) -> Iterator[tuple[dict[str, str], bytes]]:
@@ -187,7 +189,9 @@ def convert_arc(files: DataFrame, folder: str, key_field: str, revisit_bytes: in
                     out.write(warc_record(fields, header if original else content))
             yield pa.RecordBatch.from_pydict({"path": [path]})
 
-    ordered = decided.repartition("path").sortWithinPartitions("path", "nth")
+    # A given number of partitions: adaptive execution would put the few small rows, and so
+    # the rewriting of all archives, into one task.
+    ordered = decided.repartition(max(1, files.count()), "path").sortWithinPartitions("path", "nth")
     return written(ordered.mapInArrow(convert, "path string"), "warc-file-list")
 
 
