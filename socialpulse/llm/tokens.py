@@ -6,7 +6,9 @@ import os
 import re
 from array import array
 from collections.abc import Iterable
+from itertools import chain, filterfalse
 
+import numpy as np
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
@@ -15,6 +17,8 @@ _LOOSE_SPACE = re.compile(r" (?:\s|\Z)")
 _WORD_SPACE = re.compile(r" (?=\S)")
 #: Marks a text's first word, which has no space before it; no valid text holds a lone surrogate.
 _FIRST = "\ud800"
+#: New pieces encoded as one text.
+_GROUP = 50
 
 
 def load_tokenizer(spark: SparkSession, file_name: str, folder: str | None = None) -> Broadcast:
@@ -43,6 +47,11 @@ class WordEncoder:
         self.keep_spaces = keep_spaces
         self.cache_words = cache_words
         self.known: dict[str, bytes] = {}
+        # Tokens that open a piece with its space, or that close a word.
+        vocabulary = self.tokenizer.get_vocab()
+        self.marks = np.zeros(max(vocabulary.values()) + 1, bool)
+        for token, i in vocabulary.items():
+            self.marks[i] = token.startswith("Ġ") if keep_spaces else token.endswith("</w>")
 
     @classmethod
     def shared(cls, definition: str, keep_spaces: bool) -> WordEncoder:
@@ -59,18 +68,38 @@ class WordEncoder:
         return pieces
 
     def _learn(self, pieces: list[str]) -> None:
-        for start in range(0, len(pieces), 10_000):
-            part = texts = pieces[start : start + 10_000]
+        """Remembers the ids of new pieces, many of which are encoded as one text."""
+        if self.keep_spaces:
+            single = [" " in p or p.startswith(_FIRST) for p in pieces]
+        else:
+            single = [not p.isalpha() for p in pieces]
+        joint = [p for p, alone in zip(pieces, single) if not alone]
+        rest = [p for p, alone in zip(pieces, single) if alone]
+        groups = [joint[i : i + _GROUP] for i in range(0, len(joint), _GROUP)]
+        for group, e in zip(groups, self._encode([" " + " ".join(group) for group in groups])):
+            ids = np.array(e.ids, "<u4")
+            marked = 4 * np.flatnonzero(self.marks[ids])
+            # Every piece has at least one mark, so equal numbers mean exactly one each.
+            if len(marked) != len(group):
+                rest += group
+                continue
+            cuts = [*marked.tolist(), 4 * len(ids)] if self.keep_spaces else [0, *(marked + 4).tolist()]
+            data = ids.tobytes()
+            self.known.update((piece, data[a:b]) for piece, a, b in zip(group, cuts, cuts[1:]))
+        for start in range(0, len(rest), 10_000):
+            part = texts = rest[start : start + 10_000]
             if self.keep_spaces:
                 texts = [p[1:] if p.startswith(_FIRST) else " " + p for p in part]
-            encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            self.known.update((piece, array("I", e.ids).tobytes()) for piece, e in zip(part, encoded))
+            self.known.update((piece, array("I", e.ids).tobytes()) for piece, e in zip(part, self._encode(texts)))
+
+    def _encode(self, texts: list[str]) -> list:
+        return self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """The ids of each text, four bytes each; none for null."""
         if len(self.known) > self.cache_words:
             self.known.clear()
         split = [self._pieces(text) if text else [] for text in texts]
-        self._learn(list(set().union(*split).difference(self.known)))
+        self._learn(list(set(filterfalse(self.known.__contains__, chain.from_iterable(split)))))
         look_up = self.known.__getitem__
         return [b"".join(map(look_up, pieces)) for pieces in split]
