@@ -330,6 +330,13 @@ def stream_hourly_likes(spark: SparkSession, root: str) -> DataFrame:
     return running.stream_hourly_likes(spark, running.table_source(root, "likes"), sink, checkpoint)
 
 
+def stream_hourly_likes_watermarked(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly likes read one file at a time; rows more than a day behind the files before are dropped."""
+    sink, checkpoint = _stream_folders(spark, "stream_hourly_likes_watermarked")
+    source = running.table_source(root, "likes", max_files_per_trigger=1)
+    return running.stream_hourly_likes(spark, source, sink, checkpoint, lateness="1 day")
+
+
 def stream_dedup_likes(spark: SparkSession, root: str) -> DataFrame:
     sink, checkpoint = _stream_folders(spark, "stream_dedup_likes")
     return running.stream_dedup_likes(spark, running.table_source(root, "likes"), sink, checkpoint)

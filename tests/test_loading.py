@@ -30,6 +30,16 @@ def test_append_rejects_present_pairs_and_is_idempotent(spark, tmp_path):
     assert rerun.table.count() == 5
 
 
+def test_append_adds_its_counts_to_the_load_report(spark, tmp_path):
+    table, report = str(tmp_path / "likes"), str(tmp_path / "loads")
+    _likes(spark, [(1, 10, ts("06-01"))]).write.parquet(table)
+    batch = spark.createDataFrame([(1, 10), (1, 10), (3, 10)], "user_id bigint, photo_id bigint")
+    for _ in range(2):
+        loading.append_likes_batch(spark, table, batch, LOAD, report)
+    counts = spark.read.parquet(report).orderBy("rejected").select("appended", "rejected").collect()
+    assert [tuple(row) for row in counts] == [(1, 2), (0, 3)]
+
+
 def test_merge_keeps_latest_time_and_rerun_changes_nothing(spark, tmp_path):
     target = str(tmp_path / "target")
     _likes(spark, [(1, 10, ts("06-01")), (2, 10, None), (3, 10, ts("06-05"))]).write.parquet(target)
