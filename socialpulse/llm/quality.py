@@ -21,6 +21,7 @@ from socialpulse.llm.storage import read_table, written
 
 ORDER, SYMBOL_BITS = 4, 5
 SYMBOLS = 1 << SYMBOL_BITS
+FILTER_BITS = 1 << 26
 
 
 def ngrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -94,6 +95,20 @@ def perplexities(docs: DataFrame, surprise: np.ndarray) -> DataFrame:
     return docs.mapInArrow(score, schema)
 
 
+def likely_members(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` may be in ``members``, found without a shuffle of ``docs``.
+
+    Hashes of the members' ids set bits in :data:`FILTER_BITS` bits (8 MB at most, however many
+    members there are), which go to every task.  No member is lost; some others stay.
+    """
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    row, bit = F.shiftright(slot, 15).alias("filter row"), slot.bitwiseAND(F.lit(32767))
+    filters = members.select(row, bit.alias("bit")).groupBy("filter row").agg(F.bitmap_construct_agg("bit").alias("filter bits"))
+    byte = F.conv(F.hex(F.substring("filter bits", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    found = docs.withColumn("filter row", row).join(F.broadcast(filters), "filter row")
+    return found.where(F.getbit(byte, (bit % 8).cast("int")) == 1).select(docs.columns)
+
+
 def judge_quality(docs: DataFrame, labels: DataFrame, quantile: float = 0.995, slack: float = 1.05) -> DataFrame:
     """``doc_id, lang, perplexity, threshold, keep`` of every document.
 
@@ -104,7 +119,9 @@ def judge_quality(docs: DataFrame, labels: DataFrame, quantile: float = 0.995, s
     Null and empty texts have no perplexity and are not kept.  Rows that repeat are judged each.
     """
     good = labels.groupBy("doc_id").agg(F.min("quality").alias("q"), F.max("toxic").alias("t")).where("q = 1 AND t = 0")
-    trusted = docs.join(good, "doc_id", "left_semi")
+    # Texts are large: most that are not trusted are left out before the join moves them.
+    # An inner join (ids in ``good`` are unique), as a semi-join would be planned before the filter.
+    trusted = likely_members(docs.select("doc_id", "text"), good).join(good, "doc_id")
     counts = np.zeros(SYMBOLS**ORDER, np.int64)
     # At most a row for each of the 2**20 n-grams there are.
     table = count_ngrams(trusted).toPandas()

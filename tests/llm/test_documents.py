@@ -150,3 +150,12 @@ def test_quality_keeps_prose_and_rejects_junk(spark):
     assert kept >= {*range(100), 302, 303} and not kept & {*range(200, 205), 300, 301}
     unlabelled = quality.judge_quality(docs, labels.where("false"))
     assert unlabelled.where("keep").count() == len(good + bad + odd) - 2
+
+
+def test_likely_members_keeps_every_member_and_few_others(spark):
+    docs = spark.range(20_000).selectExpr("id AS doc_id", "'text' AS text")
+    members = docs.where("doc_id % 3 = 0").select("doc_id")
+    found = {row["doc_id"] for row in quality.likely_members(docs, members).collect()}
+    assert found >= set(range(0, 20_000, 3))
+    assert len(found) < 6_667 + 100
+    assert quality.likely_members(docs, members.where("false")).count() == 0
