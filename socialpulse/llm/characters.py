@@ -41,6 +41,30 @@ def symbols() -> np.ndarray:
     return table
 
 
+@cache
+def lower_case() -> np.ndarray:
+    """For every code point, that of its lower-case form (the first, where there are several)."""
+    return np.array([ord(chr(i).lower()[0]) for i in range(0x110000)], np.uint32)
+
+
+@cache
+def word_parts() -> np.ndarray:
+    """For every code point: 0 white space, 1 part of a word, 2 a word by itself.
+
+    Letters of scripts that put no spaces between words (Thai to Khmer, Chinese, Japanese) stand alone.
+    """
+    table = np.full(0x110000, 2, np.uint8)
+    for i in range(0x110000):
+        c = chr(i)
+        if c.isspace():
+            table[i] = 0
+        elif c.isalnum() or unicodedata.category(c)[0] == "M":
+            table[i] = 1
+    for first, end in ((0xE00, 0xF00), (0x1000, 0x10A0), (0x1780, 0x1800), (0x2E80, 0xA4D0), (0xF900, 0xFB00), (0x20000, 0x40000)):
+        table[first:end][table[first:end] == 1] = 2
+    return table
+
+
 def chunks(column: pa.Array) -> Iterator[tuple[int, int, list[str]]]:
     """Runs of rows ``(first, end, texts)`` holding about :data:`CHUNK_CHARACTERS`; null is empty."""
     first, held, texts = 0, 0, []

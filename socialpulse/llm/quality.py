@@ -1,56 +1,136 @@
 """Text quality as perplexity under a language model of trusted text.
 
-The model is an interpolated n-gram model with modified Kneser-Ney smoothing (Chen and
-Goodman, 1998) over characters reduced to 32 symbols.  Counts come from all trusted texts.
-With four symbols of five bits there are about a million n-grams at most, whatever the
-corpus, so the finished table fits every task and a text is scored by looking up its
-n-grams.  A text is rejected above its language's quantile of the trusted perplexities.
+A word's probability follows from the word before it, from its own count, and for words never
+seen from its spelling, each interpolated with the next (Witten and Bell, 1991).  Single
+words and pairs are counted over all trusted texts, so their table grows with the
+corpus.  It stays in the shared folder: tasks hold the n-grams of some of their documents and
+read the table past them, so neither texts nor their n-grams are moved to be scored.
+
+Spelling is an n-gram model with modified Kneser-Ney smoothing (Chen and Goodman, 1998) over
+characters reduced to 32 symbols, times each character's share of its symbol.  The symbols alone
+give a second perplexity, which varies less between short texts and shows repeated words.  A
+text is rejected when either lies above its language's quantile of the trusted perplexities.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.parquet as pq
+from pyarrow import fs
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from socialpulse.llm.characters import chunks, code_points, symbols
-from socialpulse.llm.storage import read_table, written
+from socialpulse.llm.characters import chunks, code_points, lower_case, symbols, word_parts
+from socialpulse.llm.storage import open_store, read_table, written
+from socialpulse.session import scratch_path
 
 ORDER, SYMBOL_BITS = 4, 5
 SYMBOLS = 1 << SYMBOL_BITS
 FILTER_BITS = 1 << 26
+#: Words whose n-grams a task holds at a time; each such run reads the table once.
+RUN_WORDS = 2_000_000
 
+# Numbers of what is counted: spellings from 0 (symbol n-grams, then characters, then the four
+# ways to use capitals), words from WORD, pairs of words below 0.
+CHARACTER = SYMBOLS**ORDER
+CAPITALS = CHARACTER + 0x110000
+SPELLINGS = CAPITALS + 4
+WORD = 1 << 62
 
-def ngrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """An n-gram number for every character after the first of each text, and where texts start.
 
-    Each text counts as preceded and followed by white space.
-    """
-    codes, starts = code_points(texts)
-    codes = symbols()[codes]
-    grams = codes.copy()
+def mixed(x: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of 64-bit numbers."""
+    x = x * np.uint64(0x9E3779B97F4A7C15)
+    x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return x ^ (x >> np.uint64(32))
+
+
+@dataclass
+class Words:
+    """The words of some texts in order: hashes, the text of each, and how each is written."""
+
+    hashes: np.ndarray
+    text: np.ndarray
+    capitals: np.ndarray
+    #: Where words start among the characters; symbol n-grams and characters.
+    starts: np.ndarray
+    grams: np.ndarray
+    codes: np.ndarray
+
+
+def split_words(texts: list[str]) -> Words:
+    """Words are runs of letters and digits; marks, and letters of scripts without spaces, stand alone."""
+    raw, text_starts = code_points(texts)
+    parts = word_parts()[raw]
+    starts = np.flatnonzero((parts == 2) | ((parts == 1) & (np.r_[0, parts[:-1]] != 1)))
+    codes = lower_case()[raw]
+    grams = symbols()[raw]
+    single = grams.copy()
     for back in range(1, ORDER):
-        before = np.r_[np.full(back, 30, np.uint32), codes[:-back]]
+        before = np.r_[np.full(back, 30, np.uint32), single[:-back]]
         # What lies before a text is white space, not the end of the text before.
         for i in range(back):
-            before[starts + i] = 30
+            before[text_starts + i] = 30
         grams |= before << np.uint32(SYMBOL_BITS * back)
-    return grams, starts
+    if not len(starts):
+        none = np.zeros(0, np.int64)
+        return Words(none.astype(np.uint64), none, none, none, grams, raw)
+    lengths = np.diff(np.r_[starts, len(codes)])
+    offsets = np.arange(starts[0], len(codes)) - np.repeat(starts, lengths)
+    powers = np.cumprod(np.full(lengths.max(), 0x5851F42D4C957F2D, np.uint64))
+    # White space behind a word adds nothing to its hash.
+    letters = np.where(parts > 0, mixed(codes.astype(np.uint64) + np.uint64(1)), np.uint64(0))[starts[0] :]
+    hashes = mixed(np.add.reduceat(letters * powers[offsets], starts - starts[0]))
+    upper = raw != codes
+    later = np.add.reduceat(upper, starts, dtype=np.int64) - upper[starts] > 0
+    text = np.searchsorted(text_starts, starts, "right") - 1
+    return Words(hashes, text, upper[starts] + 2 * later, starts, grams, raw)
+
+
+def word_numbers(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(3)).astype(np.int64) + WORD
+
+
+def pair_numbers(before: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Numbers of pairs; those of one first word share their upper half."""
+    upper = (before >> np.uint64(33) << np.uint64(32)) | np.uint64(1 << 63)
+    return (upper | (hashes & np.uint64(0xFFFFFFFF)) | np.uint64(1)).view(np.int64)
+
+
+def successor_numbers(pairs: np.ndarray) -> np.ndarray:
+    """For pairs, the number under which the different successors of their first words are counted."""
+    return pairs >> 32 << 32
 
 
 def count_ngrams(texts: DataFrame) -> DataFrame:
-    """``gram, n``: how often each n-gram stands in the column ``text``."""
+    """``gram, n``: how often each spelling, word and pair of words stands in the column ``text``."""
+
+    def rows(grams: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(grams), pa.array(n)], ["gram", "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(SYMBOLS**ORDER, np.int64)
+        spelled = np.zeros(SPELLINGS, np.int64)
+        held, size = [], 0
         for batch in batches:
             for _, _, some in chunks(batch.column(0)):
-                counts += np.bincount(ngrams(some)[0], minlength=len(counts))
-        seen = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], ["gram", "n"])
+                words = split_words(some)
+                spelled[:CHARACTER] += np.bincount(words.grams, minlength=CHARACTER)
+                spelled[CHARACTER:CAPITALS] += np.bincount(words.codes, minlength=0x110000)
+                spelled[CAPITALS:] += np.bincount(words.capitals, minlength=4)
+                follows = words.text[1:] == words.text[:-1]
+                held += [word_numbers(words.hashes), pair_numbers(words.hashes[:-1], words.hashes[1:])[follows]]
+                size += len(words.hashes)
+                if size >= RUN_WORDS:
+                    yield rows(*np.unique(np.concatenate(held), return_counts=True))
+                    held, size = [], 0
+        if held:
+            yield rows(*np.unique(np.concatenate(held), return_counts=True))
+        seen = np.flatnonzero(spelled)
+        yield rows(seen, spelled[seen])
 
     return texts.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
 
@@ -74,23 +154,134 @@ def kneser_ney(counts: np.ndarray) -> np.ndarray:
     return (counts - discount) / np.maximum(total, 1) + free * lower
 
 
-def perplexities(docs: DataFrame, surprise: np.ndarray) -> DataFrame:
-    """``docs`` (last column ``text``) with ``perplexity`` in place of the text; null without text.
+@dataclass
+class LanguageModel:
+    """Folders with the counts of words and pairs, their totals, and the surprise of spellings."""
+
+    folders: list[str]
+    n_words: int
+    n_distinct: int
+    spelling: np.ndarray
+
+
+def learn(texts: DataFrame) -> LanguageModel:
+    """The language model of the column ``text``."""
+    spark = texts.sparkSession
+    folders = [scratch_path(spark, name) for name in ("ngram-counts", "ngram-successors")]
+    # Sorted, so that a look-up walks through memory in order.
+    count_ngrams(texts).sortWithinPartitions("gram").write.parquet(folders[0])
+    table = spark.read.schema("gram long, n long").parquet(folders[0])
+    first = F.shiftleft(F.shiftright("gram", 32), 32).alias("gram")
+    successors = table.where("gram < 0").select(first).groupBy("gram").agg(F.count(F.lit(1)).alias("n"))
+    successors.sortWithinPartitions("gram").write.parquet(folders[1])
+    total = table.where(F.col("gram") >= WORD).agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("distinct")).first()
+    counts = np.zeros(SPELLINGS, np.int64)
+    # There are only so many symbol n-grams and characters.
+    spelled = table.where(F.col("gram").between(0, SPELLINGS - 1)).toPandas()
+    counts[spelled["gram"]] = spelled["n"]
+    likely = kneser_ney(counts[:CHARACTER].reshape((SYMBOLS,) * ORDER)).ravel()
+    characters, kind = counts[CHARACTER:CAPITALS], symbols()
+    seen = np.bincount(kind, characters > 0, SYMBOLS) + 1
+    share = (characters + (seen / np.maximum(np.bincount(kind, minlength=SYMBOLS), 1))[kind]) / (np.bincount(kind, characters, SYMBOLS) + seen)[kind]
+    capitals = (counts[CAPITALS:] + 1) / (counts[CAPITALS:].sum() + 4)
+    surprise = -np.log(np.concatenate([likely, share, capitals])).astype(np.float32)
+    return LanguageModel(folders, total["n"] or 0, total["distinct"], surprise)
 
-    ``surprise`` is the negative logarithm of every n-gram's probability.
+
+def look_up(folders: list[str], grams: np.ndarray) -> np.ndarray:
+    """The counts of ``grams`` (sorted, distinct), reading the tables once, a part at a time."""
+    found = np.zeros(len(grams))
+    for folder in folders:
+        store, inner = open_store(folder)
+        for info in store.get_file_info(fs.FileSelector(inner)):
+            if not info.base_name.endswith(".parquet"):
+                continue
+            with store.open_input_file(info.path) as file:
+                for batch in pq.ParquetFile(file).iter_batches(500_000, use_threads=False):
+                    keys = batch["gram"].to_numpy()
+                    at = np.minimum(np.searchsorted(grams, keys), len(grams) - 1)
+                    hit = grams[at] == keys
+                    found[at[hit]] = batch["n"].to_numpy()[hit]
+    return found
+
+
+def own_counts(text: np.ndarray, grams: np.ndarray) -> np.ndarray:
+    """For each n-gram, how often it stands in its own text."""
+    _, which, n = np.unique(mixed(grams.view(np.uint64) ^ mixed(text.astype(np.uint64))), return_inverse=True, return_counts=True)
+    return n[which]
+
+
+def surprises(model: LanguageModel, hashes: np.ndarray, text: np.ndarray, spelled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Negative logarithms of the words' probabilities: by all counts, and by those of other texts only.
+
+    ``spelled`` is each word's surprise by its spelling.  The second result is meant for texts
+    that were counted themselves.
+    """
+    single = word_numbers(hashes)
+    pairs = pair_numbers(np.r_[hashes[:1], hashes[:-1]], hashes)
+    grams, which = np.unique(np.concatenate([single, pairs, successor_numbers(pairs)]), return_inverse=True)
+    n_single, n_pair, n_successors = look_up(model.folders, grams)[which].reshape(3, -1)
+    del grams, which
+    first = np.r_[True, text[1:] != text[:-1]]
+    own_single, own_pair = own_counts(text, single), own_counts(text, np.where(first, 0, pairs))
+    results = []
+    with np.errstate(divide="ignore"):
+        for own in (0, 1):
+            n = np.maximum(n_single - own * own_single, 0)
+            alone = np.logaddexp(np.log(n), np.log(model.n_distinct + 1) - spelled) - np.log(model.n_words + model.n_distinct + 1)
+            before = np.r_[0, n[:-1]]
+            after = np.logaddexp(np.log(np.maximum(n_pair - own * own_pair, 0)), np.log(n_successors) + alone)
+            after -= np.log(np.maximum(before + n_successors, 1))
+            results.append(-np.where(first | (n_successors == 0), alone, after))
+    return results[0], results[1]
+
+
+def perplexities(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """``docs`` (last column ``text``) with perplexities in place of the text.
+
+    All are per character, and null without words.  The second leaves out what the text itself
+    has added to the counts; ``spelling_perplexity`` is that of the symbols.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(surprise.astype(np.float32))
-    schema = docs.drop("text").limit(0).selectExpr("*", "CAST(NULL AS DOUBLE) AS perplexity").schema
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    added = "CAST(NULL AS DOUBLE) AS perplexity", "CAST(NULL AS DOUBLE) AS `perplexity by others`", "CAST(NULL AS DOUBLE) AS spelling_perplexity"
+    schema = docs.drop("text").limit(0).selectExpr("*", *added).schema
+
+    def judged(held: list[tuple]) -> Iterator[pa.RecordBatch]:
+        sizes = [len(lengths) for _, lengths, *_ in held]
+        text = np.concatenate([text + first for (_, _, text, *_), first in zip(held, np.cumsum([0, *sizes]))])
+        lengths, hashes, spelled, capitals, symbol_sums = (np.concatenate([x[i] for x in held]) for i in (1, 3, 4, 5, 6))
+        n_words = np.bincount(text, minlength=len(lengths))
+        values = []
+        for surprise in surprises(shared.value, hashes, text, spelled) if len(text) else (spelled, spelled):
+            sums = np.bincount(text, surprise + capitals, len(lengths))
+            values.append(np.exp(np.minimum(sums / (lengths + 2), 700)))
+        values.append(np.exp(symbol_sums / (lengths + 2)))
+        first = 0
+        for (rows, *_), size in zip(held, sizes):
+            part = slice(first, first + size)
+            columns = [pa.array(value[part], mask=n_words[part] == 0) for value in values]
+            yield pa.RecordBatch.from_arrays([*rows, *columns], schema.names)
+            first += size
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        spelling = shared.value.spelling
+        held, size = [], 0
         for batch in batches:
             for first, end, texts in chunks(batch.column(batch.num_columns - 1)):
-                grams, starts = ngrams(texts)
-                sums = np.add.reduceat(shared.value[grams], starts, dtype=np.float64)
+                words = split_words(texts)
+                each = spelling[words.grams] + spelling[CHARACTER + words.codes]
+                spelled = np.add.reduceat(each, words.starts, dtype=np.float64) if len(words.starts) else np.zeros(0)
                 lengths = np.array([len(text) for text in texts])
-                values = pa.array(np.exp(sums / (lengths + 2)), mask=lengths == 0)
+                text_starts = np.r_[0, np.cumsum(lengths + 2)[:-1]]
+                symbol_sums = np.add.reduceat(spelling[words.grams], text_starts, dtype=np.float64)
                 rows = batch.slice(first, end - first).columns[:-1]
-                yield pa.RecordBatch.from_arrays([*rows, values], schema.names)
+                held.append((rows, lengths, words.text, words.hashes, spelled, spelling[CAPITALS + words.capitals], symbol_sums))
+                size += len(words.hashes)
+                if size >= RUN_WORDS:
+                    yield from judged(held)
+                    held, size = [], 0
+        if held:
+            yield from judged(held)
 
     return docs.mapInArrow(score, schema)
 
@@ -110,35 +301,47 @@ def likely_members(docs: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame, quantile: float = 0.995, slack: float = 1.05) -> DataFrame:
-    """``doc_id, lang, perplexity, threshold, keep`` of every document.
+    """``doc_id, lang``, both perplexities with their thresholds, and ``keep`` of every document.
 
     ``docs`` has ``doc_id, text, lang``, ``labels`` has ``doc_id, quality, toxic``.  Trusted are the
     documents that every label of theirs calls good and not toxic.  A language's
     threshold is the ``quantile`` of its trusted perplexities times ``slack``; a language
     without trusted text takes that of all together; without any trusted text all are kept.
-    Null and empty texts have no perplexity and are not kept.  Rows that repeat are judged each.
+    Texts without words have no perplexity and are not kept.  Rows that repeat are judged each.
     """
     good = labels.groupBy("doc_id").agg(F.min("quality").alias("q"), F.max("toxic").alias("t")).where("q = 1 AND t = 0")
     # Texts are large: most that are not trusted are left out before the join moves them.
     # An inner join (ids in ``good`` are unique), as a semi-join would be planned before the filter.
     trusted = likely_members(docs.select("doc_id", "text"), good).join(good, "doc_id")
-    counts = np.zeros(SYMBOLS**ORDER, np.int64)
-    # At most a row for each of the 2**20 n-grams there are.
-    table = count_ngrams(trusted).toPandas()
-    counts[table["gram"]] = table["n"]
-    surprise = -np.log(kneser_ney(counts.reshape((SYMBOLS,) * ORDER))).ravel()
-    scored = written(perplexities(docs.select("doc_id", "lang", "text"), surprise), "perplexities")
-    known = scored.join(good, "doc_id", "left_semi")
-    limit = F.percentile_approx("perplexity", F.lit(quantile), F.lit(10_000)) * slack
+    scored = perplexities(docs.select("doc_id", "lang", "text"), learn(trusted))
+    # Trusted texts were counted: judged by the others' counts, they compare with texts that were not.
+    known = F.col("trusted").isNotNull()
+    scored = written(
+        scored.join(good.select("doc_id", F.lit(True).alias("trusted")), "doc_id", "left")
+        .withColumn("perplexity", F.when(known, F.col("perplexity by others")).otherwise(F.col("perplexity")))
+        .drop("perplexity by others"),
+        "perplexities",
+    )
+    known = scored.where("trusted")
+
+    def limit(column: str) -> Column:
+        return F.percentile_approx(column, F.lit(quantile), F.lit(10_000)) * slack
+
+    both = limit("perplexity").alias("own"), limit("spelling_perplexity").alias("own spelling")
     # Written, so that the planner knows its size: a row per language.  It is then sent to all
     # tasks instead of gathering each language's documents in one.
-    limits = written(known.where("lang IS NOT NULL").groupBy("lang").agg(limit.alias("own")), "quality-thresholds")
-    overall = known.agg(limit.alias("overall")).first()["overall"]
-    threshold = F.coalesce("own", F.lit(overall).cast("double"), F.lit(float("inf")))
+    limits = written(known.where("lang IS NOT NULL").groupBy("lang").agg(*both), "quality-thresholds")
+    overall = known.agg(*both).first()
+
+    def threshold(name: str) -> Column:
+        return F.coalesce(F.col(name), F.lit(overall[name]).cast("double"), F.lit(float("inf")))
+
+    fits = F.expr("perplexity <= threshold AND spelling_perplexity <= spelling_threshold")
     return (
         scored.join(limits, "lang", "left")
-        .withColumn("threshold", threshold)
-        .select("doc_id", "lang", "perplexity", "threshold", F.coalesce(F.expr("perplexity <= threshold"), F.lit(False)).alias("keep"))
+        .withColumn("threshold", threshold("own"))
+        .withColumn("spelling_threshold", threshold("own spelling"))
+        .select("doc_id", "lang", "perplexity", "threshold", "spelling_perplexity", "spelling_threshold", F.coalesce(fits, F.lit(False)).alias("keep"))
     )
 
 

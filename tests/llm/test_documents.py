@@ -152,6 +152,31 @@ def test_quality_keeps_prose_and_rejects_junk(spark):
     assert unlabelled.where("keep").count() == len(good + bad + odd) - 2
 
 
+def test_quality_tells_prose_from_junk_in_other_scripts(spark):
+    def other_script(text: str, first: int) -> str:
+        return "".join(chr(first + ord(c) - 97) if c.isalpha() else c for c in text)
+
+    dice = np.random.default_rng(5)
+    rows = []
+    for lang, first in (("ru", 0x430), ("el", 0x3B1)):
+        # Prose repeats its words; the junk, made up for this test, has random letters in their place.
+        known = prose(1, 150).split()
+        texts = [" ".join(dice.choice(known, 60)) for _ in range(60)]
+        junk = ["".join(chr(97 + dice.integers(24)) if c != " " else c for c in text) for text in texts[:5]]
+        rows += [(len(rows) + i, other_script(text, first), lang) for i, text in enumerate([*texts, *junk])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = docs.where("doc_id % 65 < 40").selectExpr("doc_id", "1 AS quality", "0 AS toxic")
+    kept = {row["doc_id"] for row in quality.judge_quality(docs, labels, quantile=1.0, slack=1.1).where("keep").collect()}
+    assert kept == {i for i in range(130) if i % 65 < 60}
+
+
+def test_words_have_one_hash_wherever_they_stand():
+    found = quality.split_words(["one two, one", "", "(ONE) two東京 tow"])
+    one, two, comma, again, _, capitals, _, second, *rest = found.hashes
+    assert one == again == capitals and two == second and len({one, two, comma, *rest}) == 6
+    assert found.text.tolist() == [0] * 4 + [2] * 7
+
+
 def test_likely_members_keeps_every_member_and_few_others(spark):
     docs = spark.range(20_000).selectExpr("id AS doc_id", "'text' AS text")
     members = docs.where("doc_id % 3 = 0").select("doc_id")
