@@ -10,6 +10,9 @@ Spelling is an n-gram model with modified Kneser-Ney smoothing (Chen and Goodman
 characters reduced to 32 symbols, times each character's share of its symbol.  The symbols alone
 give a second perplexity, which varies less between short texts and shows repeated words.  A
 text is rejected when either lies above its language's quantile of the trusted perplexities.
+
+Insults are ordinary words among prose, which no mean shows.  Words that stand in labelled
+toxic texts far more often than chance allows are learned too, and a text with one is rejected.
 """
 
 from __future__ import annotations
@@ -35,10 +38,13 @@ FILTER_BITS = 1 << 26
 RUN_WORDS = 2_000_000
 
 # Numbers of what is counted: spellings from 0 (symbol n-grams, then characters, then the four
-# ways to use capitals), words from WORD, pairs of words below 0.
+# ways to use capitals, then trusted and toxic texts), toxic texts by word from TOXIC, words from
+# WORD, pairs of words below 0.
 CHARACTER = SYMBOLS**ORDER
 CAPITALS = CHARACTER + 0x110000
-SPELLINGS = CAPITALS + 4
+TEXTS = CAPITALS + 4
+SPELLINGS = TEXTS + 2
+TOXIC = 1 << 61
 WORD = 1 << 62
 
 
@@ -107,7 +113,10 @@ def successor_numbers(pairs: np.ndarray) -> np.ndarray:
 
 
 def count_ngrams(texts: DataFrame) -> DataFrame:
-    """``gram, n``: how often each spelling, word and pair of words stands in the column ``text``."""
+    """``gram, n``: how often each spelling, word and pair of words stands in the column ``text``.
+
+    Of texts whose column ``toxic`` is true, only those that hold each word are counted.
+    """
 
     def rows(grams: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(grams), pa.array(n)], ["gram", "n"])
@@ -116,11 +125,19 @@ def count_ngrams(texts: DataFrame) -> DataFrame:
         spelled = np.zeros(SPELLINGS, np.int64)
         held, size = [], 0
         for batch in batches:
-            for _, _, some in chunks(batch.column(0)):
+            toxic = batch.column(1).to_numpy(zero_copy_only=False).astype(bool)
+            for _, _, some in chunks(batch.column(0).filter(pa.array(toxic))):
+                words = split_words(some)
+                spelled[TEXTS + 1] += len(some)
+                each = np.unique(np.stack([words.text, word_numbers(words.hashes)]), axis=1)[1]
+                held.append(each - WORD + TOXIC)
+                size += len(each)
+            for _, _, some in chunks(batch.column(0).filter(pa.array(~toxic))):
                 words = split_words(some)
+                spelled[TEXTS] += len(some)
                 spelled[:CHARACTER] += np.bincount(words.grams, minlength=CHARACTER)
                 spelled[CHARACTER:CAPITALS] += np.bincount(words.codes, minlength=0x110000)
-                spelled[CAPITALS:] += np.bincount(words.capitals, minlength=4)
+                spelled[CAPITALS:TEXTS] += np.bincount(words.capitals, minlength=4)
                 follows = words.text[1:] == words.text[:-1]
                 held += [word_numbers(words.hashes), pair_numbers(words.hashes[:-1], words.hashes[1:])[follows]]
                 size += len(words.hashes)
@@ -132,7 +149,7 @@ def count_ngrams(texts: DataFrame) -> DataFrame:
         seen = np.flatnonzero(spelled)
         yield rows(seen, spelled[seen])
 
-    return texts.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    return texts.select("text", "toxic").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
 
 
 def kneser_ney(counts: np.ndarray) -> np.ndarray:
@@ -156,16 +173,36 @@ def kneser_ney(counts: np.ndarray) -> np.ndarray:
 
 @dataclass
 class LanguageModel:
-    """Folders with the counts of words and pairs, their totals, and the surprise of spellings."""
+    """Folders with the counts of words and pairs, their totals, the surprise of spellings, and toxic words."""
 
     folders: list[str]
     n_words: int
     n_distinct: int
     spelling: np.ndarray
+    toxic: np.ndarray
+
+
+def toxic_words(table: DataFrame, n_trusted: int, n_toxic: int) -> np.ndarray:
+    """Numbers of the words that mark toxic texts, sorted.
+
+    Such a word stands in more toxic texts than it has places in trusted ones, and chance
+    would bring any word there with a probability below 1 % (Chernoff's bound, for all words tried).
+    """
+    share = n_toxic / max(1, n_toxic + n_trusted)
+    if not 0 < share < 1:
+        return np.zeros(0, np.int64)
+    tried = table.where(F.col("gram").between(TOXIC, WORD - 1)).select((F.col("gram") + F.lit(WORD - TOXIC)).alias("gram"), F.col("n").alias("k"))
+    # Fewer texts than this cannot be enough, even without a place in trusted texts.
+    least = np.log(100 * max(1, tried.count())) / -np.log(share)
+    found = tried.where(F.col("k") > F.lit(float(least))).join(table, "gram", "left")
+    k, c = F.col("k"), F.coalesce("n", F.lit(0))
+    excess = k * F.log(k / (k + c) / share) + F.when(c > 0, c * F.log(c / (k + c) / (1 - share))).otherwise(0.0)
+    marks = found.where((k > c) & (k / (k + c) > share) & (excess > F.lit(float(-np.log(share) * least))))
+    return np.sort(marks.select("gram").toPandas()["gram"].to_numpy(np.int64))
 
 
 def learn(texts: DataFrame) -> LanguageModel:
-    """The language model of the column ``text``."""
+    """The language model of the column ``text`` where ``toxic`` is false, and the toxic words of the rest."""
     spark = texts.sparkSession
     folders = [scratch_path(spark, name) for name in ("ngram-counts", "ngram-successors")]
     # Sorted, so that a look-up walks through memory in order.
@@ -183,9 +220,10 @@ def learn(texts: DataFrame) -> LanguageModel:
     characters, kind = counts[CHARACTER:CAPITALS], symbols()
     seen = np.bincount(kind, characters > 0, SYMBOLS) + 1
     share = (characters + (seen / np.maximum(np.bincount(kind, minlength=SYMBOLS), 1))[kind]) / (np.bincount(kind, characters, SYMBOLS) + seen)[kind]
-    capitals = (counts[CAPITALS:] + 1) / (counts[CAPITALS:].sum() + 4)
+    capitals = (counts[CAPITALS:TEXTS] + 1) / (counts[CAPITALS:TEXTS].sum() + 4)
     surprise = -np.log(np.concatenate([likely, share, capitals])).astype(np.float32)
-    return LanguageModel(folders, total["n"] or 0, total["distinct"], surprise)
+    toxic = toxic_words(table, int(counts[TEXTS]), int(counts[TEXTS + 1]))
+    return LanguageModel(folders, total["n"] or 0, total["distinct"], surprise, toxic)
 
 
 def look_up(folders: list[str], grams: np.ndarray) -> np.ndarray:
@@ -241,9 +279,10 @@ def perplexities(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     All are per character, and null without words.  The second leaves out what the text itself
     has added to the counts; ``spelling_perplexity`` is that of the symbols.
+    ``toxic_words`` counts the places of toxic words.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    added = "CAST(NULL AS DOUBLE) AS perplexity", "CAST(NULL AS DOUBLE) AS `perplexity by others`", "CAST(NULL AS DOUBLE) AS spelling_perplexity"
+    added = "CAST(NULL AS DOUBLE) AS perplexity", "CAST(NULL AS DOUBLE) AS `perplexity by others`", "CAST(NULL AS DOUBLE) AS spelling_perplexity", "CAST(NULL AS LONG) AS toxic_words"
     schema = docs.drop("text").limit(0).selectExpr("*", *added).schema
 
     def judged(held: list[tuple]) -> Iterator[pa.RecordBatch]:
@@ -256,10 +295,11 @@ def perplexities(docs: DataFrame, model: LanguageModel) -> DataFrame:
             sums = np.bincount(text, surprise + capitals, len(lengths))
             values.append(np.exp(np.minimum(sums / (lengths + 2), 700)))
         values.append(np.exp(symbol_sums / (lengths + 2)))
+        n_toxic = np.bincount(text[np.isin(word_numbers(hashes), shared.value.toxic)], minlength=len(lengths))
         first = 0
         for (rows, *_), size in zip(held, sizes):
             part = slice(first, first + size)
-            columns = [pa.array(value[part], mask=n_words[part] == 0) for value in values]
+            columns = [*(pa.array(value[part], mask=n_words[part] == 0) for value in values), pa.array(n_toxic[part])]
             yield pa.RecordBatch.from_arrays([*rows, *columns], schema.names)
             first += size
 
@@ -301,19 +341,22 @@ def likely_members(docs: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame, quantile: float = 0.995, slack: float = 1.05) -> DataFrame:
-    """``doc_id, lang``, both perplexities with their thresholds, and ``keep`` of every document.
+    """``doc_id, lang``, both perplexities with their thresholds, ``toxic_words`` and ``keep`` of every document.
 
     ``docs`` has ``doc_id, text, lang``, ``labels`` has ``doc_id, quality, toxic``.  Trusted are the
-    documents that every label of theirs calls good and not toxic.  A language's
+    documents that every label of theirs calls good and not toxic; those that every label calls
+    toxic teach toxic words.  A language's
     threshold is the ``quantile`` of its trusted perplexities times ``slack``; a language
     without trusted text takes that of all together; without any trusted text all are kept.
     Texts without words have no perplexity and are not kept.  Rows that repeat are judged each.
     """
-    good = labels.groupBy("doc_id").agg(F.min("quality").alias("q"), F.max("toxic").alias("t")).where("q = 1 AND t = 0")
-    # Texts are large: most that are not trusted are left out before the join moves them.
-    # An inner join (ids in ``good`` are unique), as a semi-join would be planned before the filter.
-    trusted = likely_members(docs.select("doc_id", "text"), good).join(good, "doc_id")
-    scored = perplexities(docs.select("doc_id", "lang", "text"), learn(trusted))
+    judged = labels.groupBy("doc_id").agg(F.min("quality").alias("q"), F.min("toxic").alias("all"), F.max("toxic").alias("t"))
+    good = judged.where("q = 1 AND t = 0")
+    # Texts are large: most that teach nothing are left out before the join moves them.
+    # An inner join (ids in ``taught`` are unique), as a semi-join would be planned before the filter.
+    taught = judged.where("(q = 1 AND t = 0) OR all = 1").select("doc_id", F.expr("t = 1").alias("toxic"))
+    texts = likely_members(docs.select("doc_id", "text"), taught).join(taught, "doc_id")
+    scored = perplexities(docs.select("doc_id", "lang", "text"), learn(texts))
     # Trusted texts were counted: judged by the others' counts, they compare with texts that were not.
     known = F.col("trusted").isNotNull()
     scored = written(
@@ -336,12 +379,12 @@ def judge_quality(docs: DataFrame, labels: DataFrame, quantile: float = 0.995, s
     def threshold(name: str) -> Column:
         return F.coalesce(F.col(name), F.lit(overall[name]).cast("double"), F.lit(float("inf")))
 
-    fits = F.expr("perplexity <= threshold AND spelling_perplexity <= spelling_threshold")
+    fits = F.expr("perplexity <= threshold AND spelling_perplexity <= spelling_threshold AND toxic_words = 0")
     return (
         scored.join(limits, "lang", "left")
         .withColumn("threshold", threshold("own"))
         .withColumn("spelling_threshold", threshold("own spelling"))
-        .select("doc_id", "lang", "perplexity", "threshold", "spelling_perplexity", "spelling_threshold", F.coalesce(fits, F.lit(False)).alias("keep"))
+        .select("doc_id", "lang", "perplexity", "threshold", "spelling_perplexity", "spelling_threshold", "toxic_words", F.coalesce(fits, F.lit(False)).alias("keep"))
     )
 
 

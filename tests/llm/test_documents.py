@@ -170,6 +170,17 @@ def test_quality_tells_prose_from_junk_in_other_scripts(spark):
     assert kept == {i for i in range(130) if i % 65 < 60}
 
 
+def test_quality_rejects_toxic_words_among_prose(spark):
+    # Made-up prose; the insults are put in for this test.
+    texts = [prose(i, 80).split() for i in range(240)]
+    for i in range(0, 240, 4):
+        texts[i][40] = ("Idiot", "moron")[i % 8 // 4]
+    docs = spark.createDataFrame([(i, " ".join(text), "en") for i, text in enumerate(texts)], "doc_id long, text string, lang string")
+    labels = docs.where("doc_id < 160").selectExpr("doc_id", "1 AS quality", "int(doc_id % 4 = 0) AS toxic")
+    rows = quality.judge_quality(docs, labels, quantile=1.0, slack=1.2).collect()
+    assert {row["doc_id"] for row in rows if not row["keep"]} == set(range(0, 240, 4))
+
+
 def test_words_have_one_hash_wherever_they_stand():
     found = quality.split_words(["one two, one", "", "(ONE) two東京 tow"])
     one, two, comma, again, _, capitals, _, second, *rest = found.hashes
