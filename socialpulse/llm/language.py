@@ -47,12 +47,20 @@ def trigram_features(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarr
 
 
 def codewords(n: int) -> np.ndarray:
-    """``n`` distinct rows of +1 and -1: every split of up to six languages, else random splits."""
+    """``n`` distinct rows of +1 and -1: every split of up to six languages, else random splits.
+
+    Every column splits the languages: one that is the same for all of them would tell nothing apart.
+    """
     if n <= 6:
         splits = np.arange(1, 2 ** max(0, n - 1))
         bits = (splits >> np.arange(n)[:, None]) & 1
     else:
-        bits = np.random.default_rng(7).integers(0, 2, (n, 15 * int(np.ceil(np.log2(n)))))
+        dice, width = np.random.default_rng(7), 15 * int(np.ceil(np.log2(n)))
+        bits = np.zeros((n, 0), int)
+        while bits.shape[1] < width or len(np.unique(bits, axis=0)) < n:
+            more = dice.integers(0, 2, (n, width))
+            more = more[:, more.min(axis=0) < more.max(axis=0)]
+            bits = np.hstack([bits, more])[:, -width:]
     return 2.0 * bits - 1
 
 

@@ -131,6 +131,17 @@ def test_languages_told_apart_on_texts_not_trained_on(spark):
     assert {row["lang_pred"] for row in language.identify(docs, untrained).collect()} == {"und"}
 
 
+def test_seven_and_more_languages_are_told_apart(spark):
+    for n in range(1, 60):
+        words = language.codewords(n)
+        assert len(np.unique(words, axis=0)) == n and (np.abs(words.sum(axis=0)) < n).all()
+    endings = ["ska", "tion", "ung", "eau", "ijk", "owy", "qax"]
+    rows = [(i, " ".join(word + endings[i % 7] for word in prose(i, 25).split()), f"l{i % 7}") for i in range(210)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = language.identify(docs.where("doc_id >= 140"), language.train(docs.where("doc_id < 140"))).collect()
+    assert all(row["lang_pred"] == row["lang"] and row["score"] > 0.5 and not row["ambiguous"] for row in found)
+
+
 def test_kneser_ney_is_a_distribution():
     counts = np.random.default_rng(2).poisson(0.02, (32, 32, 32))
     assert np.allclose(quality.kneser_ney(counts).sum(axis=-1), 1)
