@@ -42,4 +42,5 @@ def fold_string(value: str | None) -> str | None:
 @F.pandas_udf(T.StringType())
 def fold_label(values: pd.Series) -> pd.Series:
     """:func:`fold_string` for a column, called once per distinct value of a batch."""
-    return values.map({value: fold_string(value) for value in values.dropna().unique()})
+    # A batch of nulls alone would otherwise turn into numbers.
+    return values.map({value: fold_string(value) for value in values.dropna().unique()}).astype(object)
