@@ -24,6 +24,11 @@ def words(text: Column) -> Column:
     return F.filter(pieces, lambda w: F.length(w) > 0)
 
 
+def trimmed_label(label: Column) -> Column:
+    """A label in lower case without surrounding white space; null if nothing is left."""
+    return F.nullif(F.lower(F.btrim(label, F.lit(" \t\n\r\x0B\f"))), F.lit(""))
+
+
 def word_occurrences(comments: DataFrame, text_col: str = "comment_text", keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per word occurrence in the non-null texts, with the ``keep`` columns."""
     return comments.where(F.col(text_col).isNotNull()).select(

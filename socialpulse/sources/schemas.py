@@ -24,6 +24,11 @@ SCHEMAS: dict[str, T.StructType] = {
     "user_interactions": _struct(("id", _L), ("username", _S), ("engagement_type", _S)),
 }
 
+# Tables about users from other sources; loads and audits do not cover them.
+ATTRIBUTE_SCHEMAS: dict[str, T.StructType] = {
+    "user_demographics": _struct(("user_id", _L), ("birth_year", _L), ("country", _S), ("gender", _S)),
+}
+
 TABLE_NAMES: tuple[str, ...] = tuple(SCHEMAS)
 
 # The timestamp column of each table; timestamps are the only nullable columns.

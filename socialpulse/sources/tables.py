@@ -6,7 +6,9 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from socialpulse.sources.schemas import SCHEMAS
+from socialpulse.sources.schemas import ATTRIBUTE_SCHEMAS, SCHEMAS
+
+READABLE = {**SCHEMAS, **ATTRIBUTE_SCHEMAS}
 
 
 def scan_table(spark: SparkSession, location: str, name: str) -> DataFrame:
@@ -15,7 +17,7 @@ def scan_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     The schema is given, never inferred, so a scan touches no data until an action runs
     and Catalyst can prune columns and push filters into the Parquet reader.
     """
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{location.rstrip('/')}/{name}.parquet")
+    return spark.read.schema(READABLE[name]).parquet(f"{location.rstrip('/')}/{name}.parquet")
 
 
 @dataclass
@@ -39,7 +41,7 @@ class SocialTables:
         return self.frames[name]
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name in SCHEMAS:
+        if name in READABLE:
             return self.table(name)
         raise AttributeError(name)
 

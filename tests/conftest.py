@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from socialpulse.session import RECOMMENDED_CONF
-from socialpulse.sources.schemas import TABLE_NAMES
+from socialpulse.sources.schemas import ATTRIBUTE_SCHEMAS, TABLE_NAMES
 
 
 def data_root() -> str:
@@ -33,7 +33,7 @@ def spark():
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in TABLE_NAMES:
+    for name in (*TABLE_NAMES, *ATTRIBUTE_SCHEMAS):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     return con
 
