@@ -1,6 +1,6 @@
-"""Iterative graph algorithms on edge DataFrames: PageRank and connected components.
+"""Graph algorithms on edge DataFrames: PageRank, connected components and triangles.
 
-The edge list is written once as a table bucketed on the source node, in the shared
+For PageRank, the edge list is written once as a table bucketed on the source node, in the shared
 checkpoint folder.  Each step joins it with the current per-node state (hashed per
 bucket, the edges streamed past it: neither shuffled nor sorted) and aggregates on the
 receiving node with a partial aggregate, so only per-node partial results cross the
@@ -16,7 +16,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from socialpulse.session import checkpoint_dir, scratch_path
+from socialpulse.session import checkpoint_dir, scratch_path, written
 
 
 def _bucketed_by_source(edges: DataFrame, name: str) -> tuple[DataFrame, str]:
@@ -176,3 +176,28 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         if links.count() == lowest.count() and hanging.isEmpty():
             break
     return nodes.select("node").join(links, "node", "left").select("node", F.coalesce("low", "node").alias("label"))
+
+
+def triangles_per_node(links: DataFrame) -> DataFrame:
+    """``node, triangles``: in how many triangles of the undirected graph ``links`` each node is.
+
+    ``links`` has each pair ``low, high`` once, ``low`` below ``high``.  Every link is directed from the end with
+    fewer links to the one with more.  No node then has more than the square root of twice the
+    number of links going out, so that pairing those stays small even around a celebrity, whose
+    links nearly all come in.  A triangle is found once, at its lowest end, where the link between the two
+    others closes it.  Nodes without triangles are left out.
+    """
+    ends = links.select(F.explode(F.array("low", "high")).alias("node"))
+    degrees = written(ends.groupBy("node").agg(F.count(F.lit(1)).alias("degree")), "degrees")
+    placed = links
+    for end in ("low", "high"):
+        place = degrees.select(F.col("node").alias(end), F.struct("degree", "node").alias(f"{end}_place"))
+        placed = placed.join(place, end)
+    directed = placed.select(F.least("low_place", "high_place").alias("a"), F.greatest("low_place", "high_place").alias("b"))
+    directed = written(directed.select(F.col("a.node").alias("src"), "b"), "directed-links")
+    pairs = directed.join(directed.select("src", F.col("b").alias("c")), "src").where(F.col("b") < F.col("c"))
+    closing = directed.select(F.col("src").alias("second"), F.col("b.node").alias("third"))
+    corners = pairs.select(F.col("src").alias("first"), F.col("b.node").alias("second"), F.col("c.node").alias("third"))
+    found = corners.join(closing, ["second", "third"])
+    nodes = found.select(F.explode(F.array("first", "second", "third")).alias("node"))
+    return nodes.groupBy("node").agg(F.count(F.lit(1)).alias("triangles"))

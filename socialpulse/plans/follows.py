@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from socialpulse.functions.calendar import month_start, seconds_between
 from socialpulse.functions.numeric import half_up_ratio
 from socialpulse.functions.numeric import half_up_ratio_sql as _half_up_sql
-from socialpulse.operators.graph import connected_components, pagerank
+from socialpulse.operators.graph import connected_components, pagerank, triangles_per_node
+from socialpulse.operators.profiles import zero_fill_join
+from socialpulse.session import written
 from socialpulse.sources.tables import SocialTables
 
 
-
 def follow_backs(t: SocialTables) -> DataFrame:
     """Every follows row x→y created strictly after a row y→x: x followed y back.
 
@@ -171,3 +172,36 @@ def follow_graph_components(t: SocialTables) -> DataFrame:
     edges = t.follows.select(F.col("follower_id").alias("src"), F.col("followee_id").alias("dst")).distinct()
     components = connected_components(_user_nodes(t), _edges_between_users(t, edges))
     return components.select(F.col("node").alias("user_id"), F.col("label").alias("component_id"))
+
+
+def follow_links(t: SocialTables) -> DataFrame:
+    """``low, high``: each pair of users of whom one follows the other, once, the smaller id first."""
+    ids = t.users.select("id").distinct()
+    ends = t.follows.where("follower_id <> followee_id").select(
+        F.least("follower_id", "followee_id").alias("low"), F.greatest("follower_id", "followee_id").alias("high")
+    )
+    known = ends.distinct().join(ids, F.col("low") == F.col("id"), "left_semi")
+    return known.join(ids, F.col("high") == F.col("id"), "left_semi")
+
+
+def follow_triangles(t: SocialTables) -> DataFrame:
+    """For each user, the users linked to them by follows, and how many pairs of those are linked too."""
+    links = written(follow_links(t), "follow-links")
+    ends = links.select(F.explode(F.array("low", "high")).alias("user_id"))
+    parts = [ends.groupBy("user_id").agg(F.count(F.lit(1)).alias("links"))]
+    parts.append(triangles_per_node(links).select(F.col("node").alias("user_id"), "triangles"))
+    counts = zero_fill_join(t.users.select(F.col("id").alias("user_id")).distinct(), "user_id", parts)
+    pairs = F.col("links") * (F.col("links") - 1) / 2
+    return counts.withColumn("clustering", F.when(F.col("links") > 1, F.col("triangles") / pairs))
+
+
+FOLLOW_TRIANGLES_SQL = """
+WITH u AS (SELECT DISTINCT id FROM users), e AS (
+  SELECT follower_id AS a, followee_id AS b FROM follows UNION SELECT followee_id, follower_id FROM follows
+), l AS (SELECT a, b FROM e WHERE a <> b AND a IN (FROM u) AND b IN (FROM u)),
+n AS (SELECT a, count(*) AS links FROM l GROUP BY a),
+c AS (SELECT x.a, count(*) AS triangles FROM l x JOIN l y ON y.a = x.b JOIN l z ON z.a = y.b AND z.b = x.a WHERE x.b < y.b GROUP BY x.a)
+SELECT u.id AS user_id, coalesce(links, 0) AS links, coalesce(triangles, 0) AS triangles,
+  CASE WHEN links > 1 THEN coalesce(triangles, 0) / (links * (links - 1) / 2) END AS clustering
+FROM u LEFT JOIN n ON n.a = u.id LEFT JOIN c ON c.a = u.id
+"""

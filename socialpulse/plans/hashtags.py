@@ -3,6 +3,7 @@ best posting hours, comment vocabulary and audience size."""
 
 from __future__ import annotations
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,10 +14,10 @@ from socialpulse.functions.text import word_occurrences
 from socialpulse.operators.profiles import photo_counts
 from socialpulse.operators.ranking import top_k
 from socialpulse.operators.topk import top_k_per_group
+from socialpulse.session import written
 from socialpulse.sources.tables import SocialTables
 
 
-
 def _tag_rows(t: SocialTables) -> DataFrame:
     """photo_tags rows, as they stand, whose tag is a tags row and whose photo is a photos row."""
     tags = t.tags.select(F.col("id").alias("tag_id"), "tag_name")
@@ -337,3 +338,46 @@ SELECT g.tag_a, g.tag_b, CAST(g.photos AS BIGINT) AS photos, CAST(na.c AS BIGINT
   ((2 * CAST(g.photos * p.total AS HUGEINT) * 10000 + na.c * nb.c) // (2 * na.c * nb.c))::DOUBLE / 10000 AS lift
 FROM g JOIN n na ON na.id = g.ia JOIN n nb ON nb.id = g.ib, p
 """
+
+
+def frequent_hashtag_sets(t: SocialTables, share: int = 1000, least: int = 3) -> DataFrame:
+    """Sets of three or more tags that stand together on enough photos.
+
+    Enough is one in ``share`` of the photos with a known tag, and ``least`` at least.  The sets are
+    grown from frequent-pattern trees, which Spark builds per group of tags; only photos with three tags or more
+    are given to them, as no other photo carries such a set.
+    """
+    spark = t.photo_tags.sparkSession
+    known = t.photo_tags.join(t.tags.select(F.col("id").alias("tag_id")), "tag_id", "left_semi")
+    photos = written(known.groupBy("photo_id").agg(F.collect_set("tag_id").alias("items")), "photo-tag-sets")
+    rich = photos.where(F.size("items") >= 3).select("items")
+    total, transactions = photos.count(), rich.count()
+    names = "tag_ids string, tag_names string, size long, photos long"
+    needed = max(least, -(-total // share))
+    if needed > transactions:
+        return spark.createDataFrame([], names)
+    # Half a photo below the bound, so that rounding cannot raise it.
+    model = FPGrowth(itemsCol="items", minSupport=(needed - 0.5) / transactions).fit(rich)
+    sets = model.freqItemsets.where(F.size("items") >= 3).select(F.sort_array("items").alias("items"), "freq")
+    each = sets.select("items", "freq", F.explode("items").alias("id")).join(t.tags.select("id", "tag_name"), "id")
+    named = each.groupBy("items", "freq").agg(F.sort_array(F.collect_list(F.struct("id", "tag_name"))).alias("tags"))
+    return named.select(
+        F.array_join(F.col("items").cast("array<string>"), ",").alias("tag_ids"),
+        F.array_join("tags.tag_name", ",").alias("tag_names"),
+        F.size("items").cast("long").alias("size"),
+        F.col("freq").alias("photos"),
+    )
+
+
+FREQUENT_HASHTAG_SETS_SQL = """
+WITH RECURSIVE p AS (SELECT DISTINCT photo_id, tag_id FROM photo_tags WHERE tag_id IN (SELECT id FROM tags)),
+s(photo_id, last, ids, names) AS (
+  SELECT photo_id, tag_id, [tag_id], [tag_name] FROM p JOIN tags ON id = tag_id
+  UNION ALL
+  SELECT s.photo_id, p.tag_id, list_append(ids, p.tag_id), list_append(names, tag_name)
+  FROM s JOIN p ON p.photo_id = s.photo_id AND p.tag_id > s.last JOIN tags ON tags.id = p.tag_id
+)
+SELECT array_to_string(ids, ',') AS tag_ids, array_to_string(names, ',') AS tag_names, len(ids) AS size, count(*) AS photos
+FROM s WHERE len(ids) >= 3 GROUP BY ids, names
+HAVING count(*) >= 3 AND 1000 * count(*) >= (SELECT count(DISTINCT photo_id) FROM p)
+"""
