@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from socialpulse.operators import audits
-from socialpulse.plans import audience, clusters, follows, hashtags, interactions, keywords, photos, sessions, users
+from socialpulse.plans import audience, campaigns, clusters, copies, follows, hashtags, interactions, keywords, photos, sessions, users
 from socialpulse.session import scratch_path
 from socialpulse.sources import ingest, loading
 from socialpulse.sources.tables import load_tables
@@ -369,3 +369,24 @@ def user_tag_interests(spark: SparkSession, root: str) -> DataFrame:
 
 def audience_active_hour(spark: SparkSession, root: str) -> DataFrame:
     return audience.audience_active_hour(load_tables(spark, root))
+
+
+def follow_triangles(spark: SparkSession, root: str) -> DataFrame:
+    return follows.follow_triangles(load_tables(spark, root))
+
+
+# Campaigns, content themes and spam.
+def influencer_campaign_picks(spark: SparkSession, root: str) -> DataFrame:
+    return campaigns.influencer_campaign_picks(load_tables(spark, root))
+
+
+def engagement_by_demographics(spark: SparkSession, root: str) -> DataFrame:
+    return campaigns.engagement_by_demographics(load_tables(spark, root))
+
+
+def frequent_hashtag_sets(spark: SparkSession, root: str) -> DataFrame:
+    return hashtags.frequent_hashtag_sets(load_tables(spark, root))
+
+
+def copied_comments(spark: SparkSession, root: str) -> DataFrame:
+    return copies.copied_comments(load_tables(spark, root))

@@ -23,6 +23,7 @@ def spark():
     builder = SparkSession.builder.master("local[8]").appName("socialpulse-tests")
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
+    builder = builder.config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     session = builder.config("spark.sql.shuffle.partitions", "8").config("spark.driver.memory", "8g").getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir() and not session.conf.get("spark.checkpoint.dir", None):

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from socialpulse.operators import audits
-from socialpulse.plans import follows, hashtags, interactions, keywords, photos, sessions, users
+from socialpulse.plans import campaigns, follows, hashtags, interactions, keywords, photos, sessions, users
 from socialpulse.sources import ingest
 from socialpulse.sources.tables import load_tables
 from socialpulse.streaming import running
@@ -59,6 +59,9 @@ CASES = [
     (hashtags.hashtag_trend_monthly, {}, hashtags.HASHTAG_TREND_MONTHLY_SQL),
     (hashtags.comment_keywords_by_tag, {}, hashtags.COMMENT_KEYWORDS_BY_TAG_SQL),
     (keywords.popular_keywords, {}, keywords.POPULAR_KEYWORDS_SQL),
+    (hashtags.frequent_hashtag_sets, {}, hashtags.FREQUENT_HASHTAG_SETS_SQL),
+    (follows.follow_triangles, {}, follows.FOLLOW_TRIANGLES_SQL),
+    (campaigns.engagement_by_demographics, {}, campaigns.ENGAGEMENT_BY_DEMOGRAPHICS_SQL),
     (follows.follow_backs, {}, follows.FOLLOW_BACKS_SQL),
     (follows.follow_reciprocity, {}, follows.FOLLOW_RECIPROCITY_SQL),
     (follows.follow_back_latency, {}, follows.FOLLOW_BACK_LATENCY_SQL),
