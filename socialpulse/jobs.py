@@ -375,6 +375,10 @@ def follow_triangles(spark: SparkSession, root: str) -> DataFrame:
     return follows.follow_triangles(load_tables(spark, root))
 
 
+def follow_communities(spark: SparkSession, root: str) -> DataFrame:
+    return follows.follow_communities(load_tables(spark, root))
+
+
 # Campaigns, content themes and spam.
 def influencer_campaign_picks(spark: SparkSession, root: str) -> DataFrame:
     return campaigns.influencer_campaign_picks(load_tables(spark, root))

@@ -201,3 +201,64 @@ def triangles_per_node(links: DataFrame) -> DataFrame:
     found = corners.join(closing, ["second", "third"])
     nodes = found.select(F.explode(F.array("first", "second", "third")).alias("node"))
     return nodes.groupBy("node").agg(F.count(F.lit(1)).alias("triangles"))
+
+
+def modularity_communities(links: DataFrame, tolerance: float = 8e-3, max_steps: int = 60) -> DataFrame:
+    """``node, community``: groups of nodes with far more links inside than chance would give.
+
+    ``links`` has each pair ``low, high`` once.  Louvain's method (Blondel et al., 2008) with all nodes deciding at
+    once: every node looks for the neighbouring community that would raise modularity most.  Only
+    half of the nodes, drawn anew for every step, may move, as two neighbours would otherwise keep
+    swapping places.  When the steps of a level add less than ``tolerance``, its communities
+    become the nodes of the next level, until none merge.  A node only ever joins a community that it is linked
+    to.  Communities are named after one of their nodes.
+    """
+    both = links.select(F.col("low").alias("src"), F.col("high").alias("dst"))
+    both = both.unionAll(links.select("high", "low")).withColumn("weight", F.lit(1.0))
+    edges = written(both, "community-links")
+    ends = edges.count()
+    members = None
+    while True:
+        strengths = edges.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("strength"))
+        state = written(strengths.withColumn("community", F.col("node")), "communities")
+        nodes = state.count()
+        between = edges.where("src <> dst")
+        rises: list[float] = []
+        while len(rises) < max_steps and (len(rises) < 2 or sum(rises[-2:]) > tolerance):
+            state = written(_moved(between, state, ends, len(rises)), "communities")
+            rises.append(state.agg(F.coalesce(F.sum("rise"), F.lit(0.0))).first()[0])
+        joined = state.select("node", "community")
+        if members is None:
+            members = joined
+        else:
+            joined = joined.withColumnRenamed("community", "joined")
+            members = members.join(joined, F.col("community") == joined["node"]).select(members["node"], F.col("joined").alias("community"))
+            members = written(members, "community-members")
+        if state.select("community").distinct().count() == nodes:
+            return members
+        for end in ("src", "dst"):
+            edges = edges.join(state.select(F.col("node").alias(end), "community"), end).drop(end).withColumnRenamed("community", end)
+        edges = written(edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight")), "community-links")
+
+
+def _moved(between: DataFrame, state: DataFrame, ends: int, step: int) -> DataFrame:
+    """``state`` (``node, strength, community``) after one step, with the ``rise`` in modularity of each move."""
+    totals = state.groupBy("community").agg(F.sum("strength").alias("total"))
+    placed = state.select("node", "strength", "community").join(totals, "community")
+    near = between.join(placed.select(F.col("node").alias("dst"), F.col("community").alias("other"), "total"), "dst")
+    near = near.groupBy(F.col("src").alias("node"), "other").agg(F.sum("weight").alias("shared"), F.max("total").alias("other_total"))
+    own = F.col("other") == F.col("community")
+    gain = F.col("shared") - F.col("strength") * F.col("other_total") / ends
+    # A node's own share of its community's total must not count against staying.
+    staying = F.max(F.when(own, F.col("shared"))).alias("own_shared")
+    best = F.max(F.when(~own, F.struct(gain.alias("gain"), F.col("other").alias("other")))).alias("best")
+    choice = near.join(placed, "node").groupBy("node").agg(best, staying)
+    stay = F.coalesce("own_shared", F.lit(0.0)) - F.col("strength") * (F.col("total") - F.col("strength")) / ends
+    rise = F.col("best.gain") - stay
+    moves = (F.pmod(F.xxhash64("node", F.lit(step)), F.lit(2)) == 0) & (rise > 1e-9)
+    return placed.join(choice, "node", "left").select(
+        "node",
+        "strength",
+        F.when(moves, F.col("best.other")).otherwise(F.col("community")).alias("community"),
+        F.when(moves, 2 * rise / ends).otherwise(0.0).alias("rise"),
+    )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from socialpulse.functions.calendar import month_start, seconds_between
 from socialpulse.functions.numeric import half_up_ratio
 from socialpulse.functions.numeric import half_up_ratio_sql as _half_up_sql
-from socialpulse.operators.graph import connected_components, pagerank, triangles_per_node
+from socialpulse.operators.graph import connected_components, modularity_communities, pagerank, triangles_per_node
 from socialpulse.operators.profiles import zero_fill_join
 from socialpulse.session import written
 from socialpulse.sources.tables import SocialTables
@@ -205,3 +205,16 @@ SELECT u.id AS user_id, coalesce(links, 0) AS links, coalesce(triangles, 0) AS t
   CASE WHEN links > 1 THEN coalesce(triangles, 0) / (links * (links - 1) / 2) END AS clustering
 FROM u LEFT JOIN n ON n.a = u.id LEFT JOIN c ON c.a = u.id
 """
+
+
+def follow_communities(t: SocialTables) -> DataFrame:
+    """The circle of users that each user belongs to, named after its smallest user id, and its size.
+
+    Users linked by a follow in either direction are neighbours; one without neighbours is alone.
+    """
+    found = modularity_communities(written(follow_links(t), "follow-links"))
+    sizes = found.groupBy("community").agg(F.min("node").alias("community_id"), F.count(F.lit(1)).alias("members"))
+    named = found.join(sizes, "community").select(F.col("node").alias("user_id"), "community_id", "members")
+    return t.users.select(F.col("id").alias("user_id")).distinct().join(named, "user_id", "left").select(
+        "user_id", F.coalesce("community_id", "user_id").alias("community_id"), F.coalesce("members", F.lit(1)).cast("long").alias("members")
+    )

@@ -1,12 +1,17 @@
-"""PageRank and connected components against direct computations on small random graphs."""
+"""PageRank, connected components and communities against direct computations on small random graphs."""
 
 from __future__ import annotations
 
 import random
+from collections import Counter, defaultdict
 
 import numpy as np
 
 from socialpulse.operators.graph import connected_components, pagerank
+from socialpulse.plans import follows as follow_plans
+from socialpulse.sources.tables import load_tables
+from tests.conftest import data_root
+from tests.network import network
 
 
 def _graph(spark, n, edges):
@@ -135,3 +140,47 @@ def test_bucketed_edges_meet_node_state_without_a_shuffle(spark):
         ]
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def test_communities_find_planted_circles(spark):
+    """Circles of twenty users with a few follows between them, a pair apart and users without follows."""
+    dice = random.Random(2)
+    circle = {user: user // 20 for user in range(160)}
+    follows = [(a, b) for a in circle for b in dice.sample(range(a // 20 * 20, a // 20 * 20 + 20), 6)]
+    follows += [(dice.randrange(160), dice.randrange(160)) for _ in range(60)] + [(200, 201), (201, 200), (202, 202), (203, 999)]
+    users = [(user, "u", None) for user in [*circle, 200, 201, 202, 203, 203]]
+    t = network(spark, users=users, follows=[(a, b, None) for a, b in follows])
+    found = {row["user_id"]: (row["community_id"], row["members"]) for row in follow_plans.follow_communities(t).collect()}
+    want = {user: (user // 20 * 20, 20) for user in circle}
+    want |= {200: (200, 2), 201: (200, 2), 202: (202, 1), 203: (203, 1)}
+    assert found == want
+
+
+def test_communities_of_the_follow_graph_are_as_good_as_greedy_ones(spark):
+    t = load_tables(spark, f"{data_root()}/sf0.001")
+    links = [tuple(row) for row in follow_plans.follow_links(t).collect()]
+    group = {row["user_id"]: row["community_id"] for row in follow_plans.follow_communities(t).collect()}
+
+    def modularity(label):
+        ends = Counter(label[user] for link in links for user in link)
+        inside = sum(label[a] == label[b] for a, b in links) / len(links)
+        return inside - sum((n / (2 * len(links))) ** 2 for n in ends.values())
+
+    # Plain greedy moves of single users, one after another, until none helps.
+    near, label = defaultdict(list), {user: user for user in group}
+    for a, b in links:
+        near[a].append(b)
+        near[b].append(a)
+    total = Counter({user: len(others) for user, others in near.items()})
+    moved = True
+    while moved:
+        moved = False
+        for user, others in near.items():
+            total[label[user]] -= len(others)
+            shared = Counter(label[other] for other in others)
+            shared[label[user]] += 0
+            best = max(shared, key=lambda c: (shared[c] - len(others) * total[c] / (2 * len(links)), c == label[user]))
+            moved |= best != label[user]
+            label[user] = best
+            total[best] += len(others)
+    assert modularity(group) >= modularity(label)
