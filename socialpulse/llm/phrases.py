@@ -27,8 +27,8 @@ from socialpulse.operators.topk import top_k_per_group
 from socialpulse.session import scratch_path
 
 LONGEST = 4
-#: Texts taken apart at a time.
-TEXTS = 4_000
+#: Texts taken apart at a time, numbers in one row of numbered text, and rows worked on at a time.
+TEXTS, RUN, RUNS = 2_000, 500, 2_000
 #: Phrases (or words) in one part, and the room that numbering leaves for each part.
 PART_ROWS, PART_ROOM = 400_000, 1 << 20
 #: Numbers are taken through a trie four bits at a time, so that a node has at most 16 children.
@@ -124,7 +124,11 @@ def numbered_text(docs: DataFrame, vocabulary: list[str]) -> DataFrame:
                 ids += pc.fill_null(part["id"].combine_chunks().take(at), 0).to_numpy(zero_copy_only=False)
             # One break is as good as many.
             ids = ids[(ids != 0) | (np.r_[1, ids[:-1]] != 0)]
-            yield pa.RecordBatch.from_pydict({"ids": [ids]})
+            # Rows end at breaks, so that no phrase reaches into the next one.
+            ends = np.flatnonzero(ids == 0) + 1
+            ends = ends[np.r_[ends[:-1] // RUN != ends[1:] // RUN, np.ones(min(1, len(ends)), bool)]]
+            runs = pa.ListArray.from_arrays(pa.array(np.r_[0, ends], pa.int32()), pa.array(ids))
+            yield pa.RecordBatch.from_arrays([runs], ["ids"])
 
     return docs.mapInArrow(encode, "ids array<long>")
 
@@ -196,8 +200,8 @@ def candidates(text: DataFrame, tries: list[str], length: int, digits: int) -> D
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for ids in batch.column(0):
-                ids = ids.values.to_numpy()
+            for start in range(0, len(batch), RUNS):
+                ids = batch.column(0).slice(start, RUNS).flatten().to_numpy()
                 if length > 1:
                     ids = sum((accepted(ids, load_table(path), length, digits) for path in tries), np.zeros(len(ids), np.int64))
                 both = np.flatnonzero((ids[:-1] != 0) & (ids[1:] != 0))
