@@ -28,9 +28,9 @@ from socialpulse.session import scratch_path
 
 LONGEST = 4
 #: Texts taken apart at a time, numbers in one row of numbered text, and rows worked on at a time.
-TEXTS, RUN, RUNS = 2_000, 500, 2_000
+TEXTS, RUN, RUNS = 1_000, 500, 1_000
 #: Phrases (or words) in one part, and the room that numbering leaves for each part.
-PART_ROWS, PART_ROOM = 400_000, 1 << 20
+PART_ROWS, PART_ROOM = 200_000, 1 << 20
 #: Numbers are taken through a trie four bits at a time, so that a node has at most 16 children.
 DIGIT_BITS = 4
 #: Marks the end of a piece of text; it is part of no word.
@@ -141,7 +141,7 @@ def double_array(phrases: np.ndarray, ids: np.ndarray, digits: int) -> pa.Table:
     first, each where a random try finds all its places free.
     """
     shifts = DIGIT_BITS * np.arange(digits)[::-1]
-    steps = ((phrases[:, :, None] >> shifts) & (2**DIGIT_BITS - 1)).reshape(len(phrases), -1)
+    steps = ((phrases[:, :, None] >> shifts) & (2**DIGIT_BITS - 1)).astype(np.uint8).reshape(len(phrases), -1)
     order = np.lexsort(steps.T[::-1])
     steps, ids = steps[order], ids[order]
     fresh = np.arange(len(steps)) == 0
@@ -150,7 +150,7 @@ def double_array(phrases: np.ndarray, ids: np.ndarray, digits: int) -> pa.Table:
         parent = np.cumsum(fresh) - 1
         fresh = fresh | np.r_[True, digit[1:] != digit[:-1]]
         levels.append((parent[fresh], digit[fresh]))
-    size = 4 * sum(len(digit) for _, digit in levels) + 64
+    size = 2 * sum(len(digit) for _, digit in levels) + 64
     base, check = np.zeros(size, np.int64), np.zeros(size, np.int32)
     check[0] = -1
     dice = np.random.default_rng(3)
