@@ -150,7 +150,7 @@ def double_array(phrases: np.ndarray, ids: np.ndarray, digits: int) -> pa.Table:
         parent = np.cumsum(fresh) - 1
         fresh = fresh | np.r_[True, digit[1:] != digit[:-1]]
         levels.append((parent[fresh], digit[fresh]))
-    size = 2 * sum(len(digit) for _, digit in levels) + 64
+    size = 2 * sum(len(digit) for _, digit in levels) + 4096
     base, check = np.zeros(size, np.int64), np.zeros(size, np.int32)
     check[0] = -1
     dice = np.random.default_rng(3)
