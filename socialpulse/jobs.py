@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from socialpulse.operators import audits
-from socialpulse.plans import audience, campaigns, clusters, copies, follows, hashtags, interactions, keywords, photos, sessions, users
+from socialpulse.plans import audience, campaigns, clusters, copies, follows, hashtags, interactions, keywords, photos, sessions, suggestions, topics, trends, users
 from socialpulse.session import scratch_path
 from socialpulse.sources import ingest, loading
 from socialpulse.sources.tables import load_tables
@@ -342,6 +342,12 @@ def stream_dedup_likes(spark: SparkSession, root: str) -> DataFrame:
     return running.stream_dedup_likes(spark, running.table_source(root, "likes"), sink, checkpoint)
 
 
+def stream_first_reaction(spark: SparkSession, root: str) -> DataFrame:
+    sink, checkpoint = _stream_folders(spark, "stream_first_reaction")
+    sources = (running.table_source(root, table) for table in ("photos", "likes", "comments"))
+    return running.stream_first_reaction(spark, *sources, sink, checkpoint)
+
+
 def user_churn_by_month(spark: SparkSession, root: str) -> DataFrame:
     return users.user_churn_by_month(load_tables(spark, root))
 
@@ -394,3 +400,23 @@ def frequent_hashtag_sets(spark: SparkSession, root: str) -> DataFrame:
 
 def copied_comments(spark: SparkSession, root: str) -> DataFrame:
     return copies.copied_comments(load_tables(spark, root))
+
+
+def like_bursts(spark: SparkSession, root: str) -> DataFrame:
+    return trends.like_bursts(load_tables(spark, root))
+
+
+def comment_topics(spark: SparkSession, root: str) -> DataFrame:
+    return topics.comment_topics(load_tables(spark, root))
+
+
+def photo_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    return suggestions.photo_suggestions(load_tables(spark, root))
+
+
+def link_interactions(spark: SparkSession, root: str) -> DataFrame:
+    return interactions.link_interactions(load_tables(spark, root), scratch_path(spark, "link_interactions"))
+
+
+def engagement_from_followers(spark: SparkSession, root: str) -> DataFrame:
+    return follows.engagement_from_followers(load_tables(spark, root))

@@ -218,3 +218,43 @@ def follow_communities(t: SocialTables) -> DataFrame:
     return t.users.select(F.col("id").alias("user_id")).distinct().join(named, "user_id", "left").select(
         "user_id", F.coalesce("community_id", "user_id").alias("community_id"), F.coalesce("members", F.lit(1)).cast("long").alias("members")
     )
+
+
+def engagement_from_followers(t: SocialTables) -> DataFrame:
+    """Per user, the likes and comments received from others and those by people already following them.
+
+    Only dated reactions and follows count; repeated follows count from the earliest.
+    """
+    reactions = t.likes.select("user_id", "photo_id", "created_at").unionByName(
+        t.comments.select("user_id", "photo_id", "created_at")
+    )
+    owners = t.photos.select(F.col("id").alias("photo_id"), F.col("user_id").alias("owner_id")).join(
+        t.users.select(F.col("id").alias("owner_id")), "owner_id", "left_semi"
+    )
+    received = reactions.where(F.col("created_at").isNotNull()).join(owners, "photo_id").where("user_id <> owner_id")
+    followed = (
+        t.follows.where(F.col("created_at").isNotNull())
+        .groupBy(F.col("follower_id").alias("user_id"), F.col("followee_id").alias("owner_id"))
+        .agg(F.min("created_at").alias("since"))
+    )
+    counts = (
+        received.join(followed, ["user_id", "owner_id"], "left")
+        .groupBy(F.col("owner_id").alias("user_id"))
+        .agg(F.count(F.lit(1)).alias("reactions"), F.count_if(F.col("since") <= F.col("created_at")).alias("from_followers"))
+    )
+    return counts.withColumn("follower_share", F.col("from_followers") / F.col("reactions"))
+
+
+ENGAGEMENT_FROM_FOLLOWERS_SQL = """
+WITH r AS (
+  SELECT user_id, photo_id, created_at FROM likes UNION ALL SELECT user_id, photo_id, created_at FROM comments
+)
+SELECT p.user_id, count(*) AS reactions,
+  count(*) FILTER (EXISTS (
+    SELECT 1 FROM follows f
+    WHERE f.follower_id = r.user_id AND f.followee_id = p.user_id AND f.created_at <= r.created_at
+  )) AS from_followers, from_followers / reactions AS follower_share
+FROM r JOIN photos p ON p.id = r.photo_id
+WHERE r.created_at IS NOT NULL AND r.user_id <> p.user_id AND p.user_id IN (SELECT id FROM users)
+GROUP BY p.user_id
+"""

@@ -10,11 +10,13 @@ The current state of a counter is the latest row per key across batch folders
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from socialpulse.functions.calendar import seconds_between
 from socialpulse.sources.schemas import SCHEMAS
 
 
@@ -50,18 +52,23 @@ def table_source(location: str, table: str, max_files_per_trigger: int | None =
     return StreamSource(table, location, f"{table}.parquet", max_files_per_trigger)
 
 
-def _write_batches(sink: str):
+def _write_batches(sink: str, reduce: Callable[[DataFrame], DataFrame]):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
+        reduce(batch).write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
 
     return write
 
 
-def run_stream(stream: DataFrame, sink: str, checkpoint: str, output_mode: str) -> None:
-    """Process everything available now, then stop; rerunning resumes from ``checkpoint``."""
+def run_stream(
+    stream: DataFrame, sink: str, checkpoint: str, output_mode: str, reduce: Callable[[DataFrame], DataFrame] = lambda batch: batch
+) -> None:
+    """Process everything available now, then stop; rerunning resumes from ``checkpoint``.
+
+    ``reduce`` is applied to every micro-batch before it is written.
+    """
     query = (
         stream.writeStream.outputMode(output_mode)
-        .foreachBatch(_write_batches(sink))
+        .foreachBatch(_write_batches(sink, reduce))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -164,6 +171,63 @@ def stream_dedup_likes(spark: SparkSession, likes: StreamSource, sink: str, chec
     return appended_rows(spark, sink, "user_id bigint, photo_id bigint, created_at timestamp_ntz")
 
 
+def _earliest_reactions(rows: DataFrame) -> DataFrame:
+    """The first reaction of each photo in ``rows``: a like before a comment of the same time, then the smaller user."""
+    first = F.struct("reacted_at", (F.col("reaction") == "comment").alias("later"), "user_id", "reaction", "owner_id", "created_dat")
+    earliest = rows.groupBy("photo_id").agg(F.min(first).alias("first"))
+    return earliest.select("photo_id", *(f"first.{name}" for name in ("owner_id", "reaction", "user_id", "reacted_at", "created_dat")))
+
+
+def stream_first_reaction(
+    spark: SparkSession,
+    photos: StreamSource,
+    likes: StreamSource,
+    comments: StreamSource,
+    sink: str,
+    checkpoint: str,
+    lateness: str | None = None,
+) -> DataFrame:
+    """The first like or comment within 24 hours of posting, per photo, from three streams joined by time.
+
+    Photos and reactions meet by photo and calendar day, so that a viral photo's reactions spread over
+    as many keys as it has days.  Each micro-batch writes the earliest reaction it found per photo; the earliest of all
+    batches counts, so the order of arrival changes nothing.  Without ``lateness`` every row is kept to
+    meet those still to come; with a bound (such as ``'30 days'``) rows leave the state once nothing so
+    late is awaited, and later ones are dropped.
+    """
+
+    def timed(stream: DataFrame, time: str, name: str) -> DataFrame:
+        if not lateness:
+            return stream
+        # Watermarks need a zoned timestamp; the stored UTC wall time is read in the UTC session zone.
+        return stream.withColumn(name, F.col(time).cast("timestamp")).withWatermark(name, lateness)
+
+    def day(time: str) -> Column:
+        # Declared never null in every micro-batch: state written under one schema is not read under another.
+        return F.coalesce(F.unix_date(F.to_date(time)), F.lit(0))
+
+    posted = photos.read(spark).where(F.col("created_dat").isNotNull())
+    posted = posted.select(F.col("id").alias("photo_id"), F.col("user_id").alias("owner_id"), "created_dat")
+    posted = timed(posted, "created_dat", "posted_time")
+    posted = posted.withColumn("day", F.explode(F.array(day("created_dat"), day("created_dat") + 1)))
+    reactions = None
+    for source, kind in ((likes, "like"), (comments, "comment")):
+        part = source.read(spark).select("photo_id", "user_id", F.col("created_at").alias("reacted_at"), F.lit(kind).alias("reaction"))
+        reactions = part if reactions is None else reactions.unionByName(part)
+    reactions = timed(reactions.where(F.col("reacted_at").isNotNull()), "reacted_at", "reaction_time")
+    reactions = reactions.withColumn("day", day("reacted_at"))
+    start, end = ("posted_time", "reaction_time") if lateness else ("created_dat", "reacted_at")
+    in_time = F.expr(f"{end} >= {start} AND {end} < {start} + INTERVAL 24 HOURS")
+    joined = posted.join(
+        reactions.withColumnsRenamed({"photo_id": "reacted_photo", "day": "reacted_day"}),
+        (F.col("photo_id") == F.col("reacted_photo")) & (F.col("day") == F.col("reacted_day")) & in_time,
+    ).select("photo_id", "owner_id", "reaction", "user_id", "reacted_at", "created_dat")
+    run_stream(joined, sink, checkpoint, "append", _earliest_reactions)
+    schema = "photo_id bigint, owner_id bigint, reaction string, user_id bigint, reacted_at timestamp_ntz, created_dat timestamp_ntz"
+    waited = F.floor(seconds_between(F.col("created_dat"), F.col("reacted_at"))).cast("long")
+    return _earliest_reactions(appended_rows(spark, sink, schema)).withColumn("wait_seconds", waited).drop("created_dat")
+
+
 # Final states stated in DuckDB over the whole tables, for the tests.
 STREAM_USER_ACTIVITY_SQL = """
 SELECT user_id, CAST(sum(l) AS BIGINT) AS likes, CAST(sum(c) AS BIGINT) AS comments FROM (
@@ -185,3 +249,15 @@ STREAM_HOURLY_LIKES_SQL = """
 SELECT time_bucket(INTERVAL 1 HOUR, created_at) AS window_start, CAST(count(*) AS BIGINT) AS likes
 FROM likes WHERE created_at IS NOT NULL GROUP BY 1
 """
+
+STREAM_FIRST_REACTION_SQL = """
+WITH r AS (
+  SELECT photo_id, user_id, created_at, 'like' AS reaction FROM likes
+  UNION ALL SELECT photo_id, user_id, created_at, 'comment' FROM comments
+)
+SELECT p.id AS photo_id, p.user_id AS owner_id, r.reaction, r.user_id, r.created_at AS reacted_at,
+  CAST(floor((epoch_us(r.created_at) - epoch_us(p.created_dat)) / 1000000) AS BIGINT) AS wait_seconds
+FROM photos p JOIN r ON r.photo_id = p.id
+  AND r.created_at >= p.created_dat AND r.created_at < p.created_dat + INTERVAL 24 HOUR
+QUALIFY row_number() OVER (PARTITION BY p.id ORDER BY r.created_at, r.reaction DESC, r.user_id) = 1
+"""

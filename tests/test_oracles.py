@@ -7,7 +7,7 @@ import os
 import pytest
 
 from socialpulse.operators import audits
-from socialpulse.plans import campaigns, follows, hashtags, interactions, keywords, photos, sessions, users
+from socialpulse.plans import campaigns, follows, hashtags, interactions, keywords, photos, sessions, trends, users
 from socialpulse.sources import ingest
 from socialpulse.sources.tables import load_tables
 from socialpulse.streaming import running
@@ -62,6 +62,8 @@ CASES = [
     (hashtags.frequent_hashtag_sets, {}, hashtags.FREQUENT_HASHTAG_SETS_SQL),
     (follows.follow_triangles, {}, follows.FOLLOW_TRIANGLES_SQL),
     (campaigns.engagement_by_demographics, {}, campaigns.ENGAGEMENT_BY_DEMOGRAPHICS_SQL),
+    (follows.engagement_from_followers, {}, follows.ENGAGEMENT_FROM_FOLLOWERS_SQL),
+    (trends.like_bursts, {}, trends.LIKE_BURSTS_SQL),
     (follows.follow_backs, {}, follows.FOLLOW_BACKS_SQL),
     (follows.follow_reciprocity, {}, follows.FOLLOW_RECIPROCITY_SQL),
     (follows.follow_back_latency, {}, follows.FOLLOW_BACK_LATENCY_SQL),
@@ -103,6 +105,11 @@ def test_ingest_counts_and_rerun(spark, folder, tmp_path):
     assert {"table_name", "reason"} <= set(quarantine.columns)
 
 
+def test_linked_interactions_match_duckdb(spark, folder, tmp_path):
+    linked = interactions.link_interactions(load_tables(spark, folder), str(tmp_path / "links"))
+    assert_same(linked, duck(folder), interactions.LINK_INTERACTIONS_SQL)
+
+
 def test_streams_match_duckdb(spark, folder, tmp_path):
     likes, comments = running.table_source(folder, "likes"), running.table_source(folder, "comments")
     con = duck(folder)
@@ -116,3 +123,6 @@ def test_streams_match_duckdb(spark, folder, tmp_path):
         spark, running.table_source(folder, "follows"), str(tmp_path / "d"), str(tmp_path / "cd")
     )
     assert_same(got, con, running.STREAM_FOLLOWER_COUNTS_SQL)
+    photos = running.table_source(folder, "photos")
+    got = running.stream_first_reaction(spark, photos, likes, comments, str(tmp_path / "e"), str(tmp_path / "ce"))
+    assert_same(got, con, running.STREAM_FIRST_REACTION_SQL)

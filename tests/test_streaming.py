@@ -74,3 +74,31 @@ def test_late_rows_kept_without_bound_and_dropped_with_one(spark, tmp_path):
         ts("01-12 08:00"): 2,
         ts("01-11 23:00"): 1,
     }
+
+
+def test_first_reaction_is_the_same_in_any_order_and_after_a_restart(spark, tmp_path):
+    photo_schema = pa.schema([("id", pa.int64()), ("image_url", pa.string()), ("user_id", pa.int64()), ("created_dat", pa.timestamp("us"))])
+    photos = [(10, "https://example.com/p", 1, ts("01-01 23:00")), (11, "https://example.com/p", 1, None), (12, "https://example.com/p", 2, ts("01-05"))]
+    early = [(3, 10, ts("01-02 08:00:09")), (4, 10, ts("01-01 22:59")), (5, 11, ts("01-01")), (5, 12, ts("01-06"))]
+    late = [(6, 10, ts("01-02 07:00:05")), (2, 12, ts("01-05 00:00"))]
+    comments = [(1, "hi", 1, 10, ts("01-02 07:00:05")), (2, "hi", 1, 12, ts("01-05 00:00"))]
+
+    def source(table):
+        return running.StreamSource(table, str(tmp_path / table), "*.parquet", max_files_per_trigger=1)
+
+    def result():
+        streams = (source(table) for table in ("photos", "likes", "comments"))
+        rows = running.stream_first_reaction(spark, *streams, str(tmp_path / "sink"), str(tmp_path / "ck"), lateness).collect()
+        return {row["photo_id"]: tuple(row)[1:] for row in rows}
+
+    lateness = None
+    _drop_file(spark, str(tmp_path / "likes"), "b1", early)
+    _drop_file(spark, str(tmp_path / "comments"), "b1", comments[:1], COMMENTS)
+    _drop_file(spark, str(tmp_path / "photos"), "b1", photos[1:], photo_schema)
+    assert result() == {}
+    _drop_file(spark, str(tmp_path / "photos"), "b2", photos[:1], photo_schema)
+    assert result() == {10: (1, "comment", 1, ts("01-02 07:00:05"), 28805)}
+    _drop_file(spark, str(tmp_path / "likes"), "b2", late)
+    _drop_file(spark, str(tmp_path / "comments"), "b2", comments[1:], COMMENTS)
+    final = {10: (1, "like", 6, ts("01-02 07:00:05"), 28805), 12: (2, "like", 2, ts("01-05 00:00"), 0)}
+    assert result() == final and result() == final
