@@ -2,8 +2,8 @@
 
 The templates are joined exactly with all text blocks by set containment.  Template words are ordered
 by their count in all documents, rarest first.  A block that holds enough of a template
-must hold one of its first few words (the prefix), so only places of those words become
-candidates; blocks too short for the template are left out, and the rest are verified.
+must hold one of its first few words (the prefix), so only texts with those words become
+candidates; texts too short for the template are left out, and all blocks of the rest are counted.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from socialpulse.llm.storage import read_table, written
-from socialpulse.llm.words import frequencies, places, words
+from socialpulse.llm.words import frequencies, words
 
 #: Phrases that name a license outright, with its label.
 PHRASES = {
@@ -80,46 +80,90 @@ def find_phrases(docs: DataFrame, phrases: dict[str, str] = PHRASES) -> DataFram
     )
 
 
-def find_templates(docs: DataFrame, templates: DataFrame, threshold: float = CONTAINMENT) -> DataFrame:
-    """``doc_id, label, containment``: the best block of each document for each label.
+def ranked_templates(docs: DataFrame, templates: DataFrame, threshold: float) -> DataFrame:
+    """``template, label, length, size, need, word, rank``: each template's different words, rarest in ``docs`` first.
 
-    ``templates`` has ``label, text``.  A block is a run of words up to a quarter longer than the
-    template; its containment is the share of the template's distinct words in it.
+    A block of ``length`` words matches with ``need`` of the ``size`` words.
     """
-    sets = templates.select("label", F.array_distinct(words(F.col("text"))).alias("template"))
-    sets = sets.where(F.size("template") > 0).distinct()
-    each = written(sets.select("label", "template", F.explode("template").alias("word")), "template-words")
+    texts = templates.select("label", words(F.col("text")).alias("all words")).where(F.size("all words") > 0).distinct()
+    each = written(
+        texts.select(
+            F.xxhash64("label", "all words").alias("template"),
+            "label",
+            F.ceil(F.size("all words") * F.lit(BLOCK_LENGTH)).cast("int").alias("length"),
+            F.size(F.array_distinct("all words")).alias("size"),
+            F.explode(F.array_distinct("all words")).alias("word"),
+        ),
+        "template-words",
+    )
     counts = frequencies(docs, each.select("word").distinct())
-    need = F.ceil(F.size("template") * F.lit(threshold)).cast("int")
-    rarest = Window.partitionBy("label", "template").orderBy(F.coalesce("n", F.lit(0)), "word")
-    prefix = (
-        each.join(counts, "word", "left")
-        .withColumn("rank", F.row_number().over(rarest))
-        .where(F.col("rank") <= F.size("template") - need + 1)
-        .select("word", "label", "template", "rank", need.alias("need"))
+    rarest = Window.partitionBy("template").orderBy(F.coalesce("n", F.lit(0)), "word")
+    ranked = each.join(counts, "word", "left").withColumn("rank", F.row_number().over(rarest)).drop("n")
+    return written(ranked.withColumn("need", F.ceil(F.col("size") * F.lit(threshold)).cast("int")), "template-ranks")
+
+
+def find_templates(docs: DataFrame, templates: DataFrame, threshold: float = CONTAINMENT) -> DataFrame:
+    """``doc_id, label, start, end, containment``: every stretch of text made of blocks that match a template.
+
+    ``templates`` has ``label, text``, of any length, but must be few enough to send to every task.  A block is a
+    run of words a quarter longer than the template, or the whole text if that is shorter; its containment is
+    the share of the template's different words in it.  Overlapping blocks are one stretch, from word
+    ``start`` (from 0) up to, not including, ``end``, with the containment of its best block.
+    """
+    ranked = ranked_templates(docs, templates, threshold)
+    # Prefix: a block that lacks all of these words lacks too many.
+    prefix = ranked.where("rank <= size - need + 1").groupBy("word").agg(F.collect_set("template").alias("templates")).collect()
+    if not prefix:
+        return docs.limit(0).selectExpr("doc_id", "'' AS label", "0 AS start", "0 AS end", "0D AS containment")
+    wanted = [row["word"] for row in prefix]
+    of_word = F.create_map(*(F.lit(x) for row in prefix for x in (row["word"], row["templates"])))
+    touched = F.flatten(F.transform(F.filter("words", lambda word: word.isin(wanted)), lambda word: of_word[word]))
+    likely = docs.select("doc_id", "text", words(F.col("text")).alias("words")).select(
+        "doc_id", "text", "words", F.explode(F.array_distinct(touched)).alias("template")
+    )
+    shapes = ranked.groupBy("template", "length", "size", "need").agg(F.collect_list("word").alias("members"))
+    # Length, then the words in common with the whole text: both bound what a block of it can hold.
+    holds = (F.size("words") >= F.col("need")) & (F.size(F.array_intersect("members", "words")) >= F.col("need"))
+    # Texts that share an id are told apart by their digest.
+    likely = likely.join(F.broadcast(shapes), "template").where(holds).select(
+        "doc_id", F.md5("text").alias("digest"), "template", "length", "need", F.size("words").alias("n_words"), "words"
     )
-    prefix = written(prefix, "template-prefixes")
-    longest = prefix.agg(F.max(F.size("template"))).first()[0] or 1
-    length = F.ceil(F.size("template") * F.lit(BLOCK_LENGTH)).cast("int")
-    near = places(docs, prefix, int(longest * BLOCK_LENGTH) + 1)
-    # The words around the place, so far as a block through it can reach.
-    left = F.reverse(F.slice("before", F.lit(1), length - 1))
-    around = F.concat(left, F.array("word"), F.slice("after", F.lit(1), length - 1))
-    near = near.select("doc_id", "label", "template", "need", "rank", length.alias("length"), around.alias("around"))
-    # Position: with the rank-th word as the rarest in common, only those after it can follow.
-    possible = F.least(F.size("template") - F.col("rank") + 1, F.size("around")) >= F.col("need")
-    likely = possible & (F.size(F.array_intersect("template", "around")) >= F.col("need"))
-    blocks = F.sequence(F.lit(1), F.greatest(F.size("around") - F.col("length") + 1, F.lit(1)))
-    overlaps = F.transform(
-        blocks, lambda i: F.size(F.array_intersect("template", F.slice("around", i, F.col("length"))))
+    text = ["doc_id", "digest", "template"]
+    at = likely.select(*text, "length", "need", "n_words", F.posexplode("words").alias("at", "word"))
+    at = at.join(F.broadcast(ranked.select("template", "word")), ["template", "word"]).repartition(*text)
+
+    # A word counts for the blocks in which it is the first of its kind: those that start behind the
+    # one before it and reach it.  Adding up where such blocks begin and end gives the overlap of every block.
+    before = F.lag("at").over(Window.partitionBy(*text, "word").orderBy("at"))
+    opens = F.greatest(F.coalesce(before + 1, F.lit(0)), F.col("at") - F.col("length") + 1)
+    changes = F.array(
+        F.struct(F.col("opens").alias("start"), F.lit(1).alias("change")),
+        F.struct((F.col("at") + 1).alias("start"), F.lit(-1).alias("change")),
+    )
+    last = F.greatest(F.col("n_words") - F.col("length"), F.lit(0))
+    by_start = Window.partitionBy(*text).orderBy("start")
+    blocks = (
+        at.withColumn("opens", opens)
+        .select(*text, "length", "need", "n_words", last.alias("last"), F.inline(changes))
+        .where("start <= last")
+        .withColumn("overlap", F.sum("change").over(by_start))
+        .withColumn("until", F.coalesce(F.lead("start").over(by_start) - 1, F.col("last")))
+        .where("overlap >= need AND until >= start")
     )
-    return (
-        near.where(likely)
-        .withColumn("overlap", F.array_max(overlaps))
-        .where("overlap >= need")
-        .groupBy("doc_id", "label")
-        .agg(F.max(F.col("overlap") / F.size("template")).alias("containment"))
+    apart = F.col("start") >= F.lag(F.col("until") + F.col("length")).over(by_start)
+    stretches = (
+        blocks.withColumn("apart", F.coalesce(apart, F.lit(False)).cast("int"))
+        .withColumn("stretch", F.sum("apart").over(by_start))
+        .groupBy(*text, "stretch")
+        .agg(
+            F.min("start").alias("start"),
+            F.max(F.least(F.col("until") + F.col("length"), F.col("n_words"))).alias("end"),
+            F.max("overlap").alias("overlap"),
+        )
     )
+    names = ranked.select("template", "label", "size").distinct()
+    found = stretches.join(F.broadcast(names), "template")
+    return found.select("doc_id", "label", "start", "end", (F.col("overlap") / F.col("size")).alias("containment"))
 
 
 def license_notices(docs: DataFrame, templates: DataFrame | None = None) -> DataFrame:

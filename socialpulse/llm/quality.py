@@ -80,7 +80,9 @@ def split_words(texts: list[str]) -> Words:
         before = np.r_[np.full(back, 30, np.uint32), single[:-back]]
         # What lies before a text is white space, not the end of the text before.
         for i in range(back):
-            before[text_starts + i] = 30
+            # An empty text at the end is shorter than an n-gram.
+            at = text_starts + i
+            before[at[at < len(before)]] = 30
         grams |= before << np.uint32(SYMBOL_BITS * back)
     if not len(starts):
         none = np.zeros(0, np.int64)
@@ -132,6 +134,9 @@ def count_ngrams(texts: DataFrame) -> DataFrame:
                 each = np.unique(np.stack([words.text, word_numbers(words.hashes)]), axis=1)[1]
                 held.append(each - WORD + TOXIC)
                 size += len(each)
+                if size >= RUN_WORDS:
+                    yield rows(*np.unique(np.concatenate(held), return_counts=True))
+                    held, size = [], 0
             for _, _, some in chunks(batch.column(0).filter(pa.array(~toxic))):
                 words = split_words(some)
                 spelled[TEXTS] += len(some)
@@ -164,7 +169,8 @@ def kneser_ney(counts: np.ndarray) -> np.ndarray:
     lower = kneser_ney(np.count_nonzero(counts, axis=0) if counts.ndim > 1 else np.array(0))
     once, twice, thrice, four = (max(1, np.count_nonzero(counts == i)) for i in range(1, 5))
     y = once / (once + 2 * twice)
-    discounts = np.clip([0, 1 - 2 * y * twice / once, 2 - 3 * y * thrice / twice, 3 - 4 * y * four / thrice], 0, None)
+    # Small or repetitive texts can give discounts of zero or less, which would leave nothing for unseen symbols.
+    discounts = np.r_[0, np.maximum([1 - 2 * y * twice / once, 2 - 3 * y * thrice / twice, 3 - 4 * y * four / thrice], 0.05)]
     discount = np.minimum(discounts[np.minimum(counts, 3)], counts)
     total = counts.sum(axis=-1, keepdims=True)
     free = np.where(total > 0, discount.sum(axis=-1, keepdims=True), 1) / np.maximum(total, 1)

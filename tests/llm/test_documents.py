@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 
 import numpy as np
@@ -74,6 +75,52 @@ def test_license_phrases_and_templates(spark):
     assert licenses.license_notices(frame(spark, [])).count() == 0
 
 
+def plain_stretches(text: str | None, template: str) -> list[tuple]:
+    """Matching stretches by looking at every block."""
+    own, members = words(text), set(words(template))
+    length, need = math.ceil(1.25 * len(words(template))), math.ceil(0.8 * len(members))
+    found = []
+    for start in range(max(len(own) - length, 0) + 1):
+        end, share = min(start + length, len(own)), len(members & set(own[start : start + length])) / len(members)
+        if share * len(members) < need - 1e-6:
+            continue
+        if found and start < found[-1][1]:
+            found[-1] = (found[-1][0], end, max(share, found[-1][2]))
+        else:
+            found.append((start, end, share))
+    return found
+
+
+def test_template_blocks_match_all_blocks(spark):
+    # A long license made up for the test: most of its words repeat many times.
+    dice = np.random.default_rng(11)
+    long = " ".join(f"term{i}" for i in dice.zipf(1.3, 900) % 150)
+    short = "free to copy and to change this work"
+    damaged = " ".join(word for i, word in enumerate(long.split()) if i % 9)
+    texts = [
+        long,
+        f"{prose(70, 400)} {long} {prose(71, 1500)} {damaged} {prose(72, 30)}",
+        f"{long} {long}",
+        " ".join(long.split()[:300]),
+        f"{short}. {prose(73, 5)} {short} {prose(74, 40)} Free to change, to COPY this work",
+        "to to to copy copy this and",
+        None,
+        "",
+    ]
+    rows = [*documents(), *((100 + i, text) for i, text in enumerate(texts)), (101, short), (None, long), (None, short), (100, long)]
+    templates = spark.createDataFrame([("long", long), ("short", short), ("none", "...")], "label string, text string")
+    found = licenses.find_templates(frame(spark, rows), templates).collect()
+    want = {
+        (doc_id, label, start, end, round(share, 9))
+        for doc_id, text in rows
+        for label, template in (("long", long), ("short", short))
+        for start, end, share in plain_stretches(text, template)
+    }
+    assert {(*row[:4], round(row[4], 9)) for row in found} == want and len(found) == len(want)
+    assert {row[:2] for row in want} >= {(100, "long"), (101, "long"), (101, "short"), (104, "short"), (None, "long")}
+    assert licenses.find_templates(frame(spark, rows), templates.limit(0)).count() == 0
+
+
 def plain_fingerprint(text: str | None) -> int:
     own = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     shingles = [" ".join(own[i : i + 3]) for i in range(max(1, len(own) - 2))] if own else []
