@@ -6,6 +6,7 @@ import random
 from datetime import date, datetime, timedelta
 
 import duckdb
+import numpy as np
 import pytest
 
 from socialpulse.plans import follows, interactions, suggestions, topics, trends
@@ -119,3 +120,15 @@ def test_reactions_count_as_a_followers_from_the_follow_on(spark):
     assert rows[1] == pytest.approx((6, 3, 0.5))
     assert rows[2] == pytest.approx((3, 2, 2 / 3))
     assert rows[3] == (2, 0, 0)
+
+
+def test_suggestions_read_no_further_than_anybody_needs(spark):
+    rows = [(photo, [float(photo % 997), 1.0]) for photo in range(4000)]
+    factors = spark.createDataFrame(rows, "photo_id long, features array<float>")
+    listed = suggestions.taste_lists(factors, np.array([[1.0, 0.0], [-1.0, 0.0]]), {0: 30, 1: 300}).collect()
+    assert len(listed) < 500
+    for taste, depth in ((0, 30), (1, 300)):
+        best = sorted(range(4000), key=lambda photo: ((photo % 997) * (2 * taste - 1), photo))
+        found = [row["photo_id"] for row in sorted(listed, key=lambda row: row["place"]) if row["taste"] == taste]
+        assert len(found) >= depth
+        assert found == best[: len(found)]
