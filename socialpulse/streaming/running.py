@@ -52,6 +52,10 @@ def table_source(location: str, table: str, max_files_per_trigger: int | None =
     return StreamSource(table, location, f"{table}.parquet", max_files_per_trigger)
 
 
+#: Partitions of the state of hourly windows: with a lateness bound only the last few are open.
+WINDOW_PARTITIONS = 4
+
+
 def _write_batches(sink: str, reduce: Callable[[DataFrame], DataFrame]):
     def write(batch: DataFrame, batch_id: int) -> None:
         reduce(batch).write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
@@ -60,19 +64,32 @@ def _write_batches(sink: str, reduce: Callable[[DataFrame], DataFrame]):
 
 
 def run_stream(
-    stream: DataFrame, sink: str, checkpoint: str, output_mode: str, reduce: Callable[[DataFrame], DataFrame] = lambda batch: batch
+    stream: DataFrame,
+    sink: str,
+    checkpoint: str,
+    output_mode: str,
+    reduce: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+    state_partitions: int | None = None,
 ) -> None:
     """Process everything available now, then stop; rerunning resumes from ``checkpoint``.
 
-    ``reduce`` is applied to every micro-batch before it is written.
+    ``reduce`` is applied to every micro-batch before it is written.  A new stream keeps its state in
+    ``state_partitions`` partitions (default: the session's shuffle partitions); each is a task of every micro-batch.
     """
-    query = (
+    writer = (
         stream.writeStream.outputMode(output_mode)
         .foreachBatch(_write_batches(sink, reduce))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
-        .start()
     )
+    conf, setting = stream.sparkSession.conf, "spark.sql.shuffle.partitions"
+    usual = conf.get(setting)
+    try:
+        # A stream copies the session's settings when it starts.
+        conf.set(setting, state_partitions or usual)
+        query = writer.start()
+    finally:
+        conf.set(setting, usual)
     query.awaitTermination()
 
 
@@ -149,7 +166,8 @@ def stream_hourly_likes(
     own hour.  With a ``lateness`` bound (such as ``'1 day'``) the watermark trails the
     latest event time by that much: windows that end behind it are closed and leave the
     state, and a row is dropped when it is older than the watermark reached by the
-    previous micro-batch.
+    previous micro-batch.  The few open windows then stay in few partitions, so that many small
+    micro-batches do not run hundreds of empty tasks each.
     """
     stream = likes.read(spark).where(F.col("created_at").isNotNull())
     event_time = "created_at"
@@ -160,7 +178,7 @@ def stream_hourly_likes(
         event_time = "event_time"
     counts = stream.groupBy(F.window(event_time, "1 hour")).agg(F.count(F.lit(1)).alias("likes"))
     counts = counts.select(F.col("window.start").cast("timestamp_ntz").alias("window_start"), "likes")
-    run_stream(counts, sink, checkpoint, "update")
+    run_stream(counts, sink, checkpoint, "update", state_partitions=WINDOW_PARTITIONS if lateness else None)
     return latest_state(spark, sink, ["window_start"], "window_start timestamp_ntz, likes bigint")
 
 

@@ -102,3 +102,14 @@ def test_first_reaction_is_the_same_in_any_order_and_after_a_restart(spark, tmp_
     _drop_file(spark, str(tmp_path / "comments"), "b2", comments[1:], COMMENTS)
     final = {10: (1, "like", 6, ts("01-02 07:00:05"), 28805), 12: (2, "like", 2, ts("01-05 00:00"), 0)}
     assert result() == final and result() == final
+
+
+def test_bounded_windows_keep_their_state_in_few_partitions(spark, tmp_path):
+    incoming, sink, checkpoint = str(tmp_path / "in"), str(tmp_path / "sink"), str(tmp_path / "ck")
+    _drop_file(spark, incoming, "b1", [(1, 10, ts("01-01 10:00")), (2, 10, ts("01-01 10:30"))])
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    rows = running.stream_hourly_likes(spark, _source(incoming), sink, checkpoint, lateness="1 day").collect()
+    assert [row["likes"] for row in rows] == [2]
+    partitions = [name for name in os.listdir(f"{checkpoint}/state/0") if name.isdigit()]
+    assert len(partitions) == running.WINDOW_PARTITIONS < int(usual)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == usual
