@@ -4,6 +4,7 @@ and aggregation before joins."""
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 
@@ -61,3 +62,7 @@ def test_likes_and_comments_are_counted_before_joining(t):
     join_at = plan.find("Join")
     assert join_at >= 0
     assert "Aggregate [photo_id" in plan
+
+
+def test_actions_of_very_active_users_are_dealt_out_by_period(t):
+    assert re.search(r"ShuffledHashJoin \[user_id#\d+L, period#\d+L\]", plan_of(users.new_user_first_week_activity(t)))
