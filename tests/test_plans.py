@@ -9,7 +9,7 @@ import re
 import pytest
 
 from socialpulse.operators import audits
-from socialpulse.plans import follows, hashtags, photos, users
+from socialpulse.plans import copies, follows, hashtags, photos, users
 from socialpulse.sources.tables import load_tables
 
 
@@ -66,3 +66,9 @@ def test_likes_and_comments_are_counted_before_joining(t):
 
 def test_actions_of_very_active_users_are_dealt_out_by_period(t):
     assert re.search(r"ShuffledHashJoin \[user_id#\d+L, period#\d+L\]", plan_of(users.new_user_first_week_activity(t)))
+
+
+def test_comments_meet_their_copies_by_digest(t):
+    plan = copies.copied_comments(t)._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"Join Inner, \(+digest#", plan)
+    assert not re.search(r"Join Inner, \(+pairs#", plan)
