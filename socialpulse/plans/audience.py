@@ -73,12 +73,22 @@ GROUP BY t.id, t.tag_name
 
 
 def user_tag_interests(t: SocialTables, k: int = 3) -> DataFrame:
-    """The ``k`` tags whose photos each user liked or commented on most, ties to the smaller tag id."""
-    engaged = t.likes.select("user_id", "photo_id").unionAll(t.comments.select("user_id", "photo_id")).distinct()
-    tagged = t.photo_tags.select("photo_id", "tag_id").distinct()
+    """The ``k`` tags whose photos each user liked or commented on most, ties to the smaller tag id.
+
+    Nearly all pairs of user and photo, and of user and tag, are different: rows are dealt out before they are
+    grouped, so that no task holds the pairs of a whole file.  A photo's tags travel as one array, and the
+    likes of a viral photo stream past it unsorted.
+    """
+    # A partition's pairs fit few bytes on the way, but many more while they are grouped: more partitions than usual.
+    parts = 4 * int(t.likes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    engaged = t.likes.select("user_id", "photo_id").unionAll(t.comments.select("user_id", "photo_id"))
+    engaged = engaged.where("user_id IS NOT NULL AND photo_id IS NOT NULL").repartition(parts, "user_id", "photo_id").distinct()
+    tagged = t.photo_tags.groupBy("photo_id").agg(F.collect_set("tag_id").alias("tag_ids"))
     counts = (
-        engaged.where("user_id IS NOT NULL")
-        .join(tagged, "photo_id")
+        engaged.join(tagged.hint("shuffle_hash"), "photo_id")
+        .select("user_id", "tag_ids")
+        .repartition(parts, "user_id")
+        .select("user_id", F.explode("tag_ids").alias("tag_id"))
         .groupBy("user_id", "tag_id")
         .agg(F.count(F.lit(1)).alias("photos"))
         .join(t.tags.select(F.col("id").alias("tag_id"), "tag_name"), "tag_id")

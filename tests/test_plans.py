@@ -9,7 +9,7 @@ import re
 import pytest
 
 from socialpulse.operators import audits
-from socialpulse.plans import copies, follows, hashtags, photos, users
+from socialpulse.plans import audience, copies, follows, hashtags, photos, users
 from socialpulse.sources.tables import load_tables
 
 
@@ -72,3 +72,7 @@ def test_comments_meet_their_copies_by_digest(t):
     plan = copies.copied_comments(t)._jdf.queryExecution().optimizedPlan().toString()
     assert re.search(r"Join Inner, \(+digest#", plan)
     assert not re.search(r"Join Inner, \(+pairs#", plan)
+
+
+def test_likes_of_a_viral_photo_are_not_sorted(t):
+    assert re.search(r"ShuffledHashJoin \[photo_id#\d+L\]", plan_of(audience.user_tag_interests(t)))
