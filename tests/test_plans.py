@@ -70,8 +70,8 @@ def test_actions_of_very_active_users_are_dealt_out_by_period(t):
 
 def test_comments_meet_their_copies_by_digest(t):
     plan = copies.copied_comments(t)._jdf.queryExecution().optimizedPlan().toString()
-    assert re.search(r"Join Inner, \(+digest#", plan)
-    assert not re.search(r"Join Inner, \(+pairs#", plan)
+    assert re.search(r"Join Inner, .*digest#", plan)
+    assert not re.search(r"Join Inner, .*pairs#", plan)
 
 
 def test_likes_of_a_viral_photo_are_not_sorted(t):
