@@ -13,7 +13,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from socialpulse.session import checkpoint_dir, scratch_path, written
@@ -212,10 +212,13 @@ def modularity_communities(links: DataFrame, tolerance: float = 8e-3, max_steps:
     swapping places.  When the steps of a level add less than ``tolerance``, its communities
     become the nodes of the next level, until none merge.  A node only ever joins a community that it is linked
     to.  Communities are named after one of their nodes.
+
+    The links of a level stay where they are, bucketed by one end; each step sends the community of that end
+    to those nodes only that may move.
     """
     both = links.select(F.col("low").alias("src"), F.col("high").alias("dst"))
     both = both.unionAll(links.select("high", "low")).withColumn("weight", F.lit(1.0))
-    edges = written(both, "community-links")
+    edges, table = _bucketed_by_source(both, "community_links")
     ends = edges.count()
     members = None
     while True:
@@ -225,7 +228,8 @@ def modularity_communities(links: DataFrame, tolerance: float = 8e-3, max_steps:
         between = edges.where("src <> dst")
         rises: list[float] = []
         while len(rises) < max_steps and (len(rises) < 2 or sum(rises[-2:]) > tolerance):
-            state = written(_moved(between, state, ends, len(rises)), "communities")
+            # Few nodes are sent to all tasks; more are hashed beside the links, which are then not sorted.
+            state = written(_moved(between, state, ends, len(rises), hashed=nodes > 200_000), "communities")
             rises.append(state.agg(F.coalesce(F.sum("rise"), F.lit(0.0))).first()[0])
         joined = state.select("node", "community")
         if members is None:
@@ -234,19 +238,31 @@ def modularity_communities(links: DataFrame, tolerance: float = 8e-3, max_steps:
             joined = joined.withColumnRenamed("community", "joined")
             members = members.join(joined, F.col("community") == joined["node"]).select(members["node"], F.col("joined").alias("community"))
             members = written(members, "community-members")
-        if state.select("community").distinct().count() == nodes:
+        merged = state.select("community").distinct().count() < nodes
+        if merged:
+            for end in ("src", "dst"):
+                edges = edges.join(state.select(F.col("node").alias(end), "community"), end).drop(end).withColumnRenamed("community", end)
+            edges, next_table = _bucketed_by_source(edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight")), "community_links")
+        links.sparkSession.sql(f"DROP TABLE IF EXISTS {table}")
+        if not merged:
             return members
-        for end in ("src", "dst"):
-            edges = edges.join(state.select(F.col("node").alias(end), "community"), end).drop(end).withColumnRenamed("community", end)
-        edges = written(edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight")), "community-links")
+        table = next_table
 
 
-def _moved(between: DataFrame, state: DataFrame, ends: int, step: int) -> DataFrame:
+def _moved(between: DataFrame, state: DataFrame, ends: int, step: int, hashed: bool = True) -> DataFrame:
     """``state`` (``node, strength, community``) after one step, with the ``rise`` in modularity of each move."""
     totals = state.groupBy("community").agg(F.sum("strength").alias("total"))
     placed = state.select("node", "strength", "community").join(totals, "community")
-    near = between.join(placed.select(F.col("node").alias("dst"), F.col("community").alias("other"), "total"), "dst")
-    near = near.groupBy(F.col("src").alias("node"), "other").agg(F.sum("weight").alias("shared"), F.max("total").alias("other_total"))
+
+    def may_move(node: str) -> Column:
+        return F.pmod(F.xxhash64(node, F.lit(step)), F.lit(2)) == 0
+
+    # Links run both ways, so a node hears from each neighbour as the ``src`` of a link to it.
+    told = placed.select(F.col("node").alias("src"), F.col("community").alias("other"), "total")
+    told = told.hint("shuffle_hash") if hashed else told
+    near = between.where(may_move("dst")).join(told, "src").select(F.col("dst").alias("node"), "other", "weight", "total")
+    # Dealt out by node once, which serves the sums per community, the join and the choice.
+    near = near.repartition("node").groupBy("node", "other").agg(F.sum("weight").alias("shared"), F.max("total").alias("other_total"))
     own = F.col("other") == F.col("community")
     gain = F.col("shared") - F.col("strength") * F.col("other_total") / ends
     # A node's own share of its community's total must not count against staying.
@@ -255,7 +271,7 @@ def _moved(between: DataFrame, state: DataFrame, ends: int, step: int) -> DataFr
     choice = near.join(placed, "node").groupBy("node").agg(best, staying)
     stay = F.coalesce("own_shared", F.lit(0.0)) - F.col("strength") * (F.col("total") - F.col("strength")) / ends
     rise = F.col("best.gain") - stay
-    moves = (F.pmod(F.xxhash64("node", F.lit(step)), F.lit(2)) == 0) & (rise > 1e-9)
+    moves = may_move("node") & (rise > 1e-9)
     return placed.join(choice, "node", "left").select(
         "node",
         "strength",

@@ -184,3 +184,32 @@ def test_communities_of_the_follow_graph_are_as_good_as_greedy_ones(spark):
             label[user] = best
             total[best] += len(others)
     assert modularity(group) >= modularity(label)
+
+
+def test_a_community_step_moves_links_once_and_only_to_nodes_that_may_move(spark):
+    from pyspark.sql import functions as F
+
+    from socialpulse.operators.graph import _bucketed_by_source, _moved
+
+    links = [(a, b, 1.0) for a in range(40) for b in range(40) if a != b and a // 8 == b // 8]
+    edges, name = _bucketed_by_source(spark.createDataFrame(links, "src bigint, dst bigint, weight double"), "step_check")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        state = edges.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("strength")).withColumn("community", F.col("node"))
+        state = state.localCheckpoint()
+        lines = _moved(edges, state, len(links), 0)._jdf.queryExecution().executedPlan().toString().splitlines()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+    # What lies above the scan of the links, from the scan up.
+    at = next(i for i, line in enumerate(lines) if "Bucketed: true" in line)
+    above, depth = [], len(lines[at])
+    for line in reversed(lines[: at + 1]):
+        indent = len(line) - len(line.lstrip(" :+-"))
+        if indent < depth:
+            above.append(line[indent:])
+            depth = indent
+    exchanges = [i for i, line in enumerate(above) if line.startswith("Exchange")]
+    assert len(exchanges) == 1
+    assert any(line.startswith("Filter") and "xxhash64" in line for line in above[: exchanges[0]])
