@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from socialpulse.operators.topic_model import learn_topics, main_topics
 from socialpulse.session import written
 from socialpulse.sources.tables import SocialTables
 
@@ -26,30 +29,41 @@ def comment_topics(
     """
     # Separated by anything but letters, digits, combining marks and apostrophes.
     words = F.split(F.lower("comment_text"), r"[^\p{L}\p{N}\p{M}']+")
-    texts = t.comments.select("id", F.array_remove(words, "").alias("every")).where(F.size("every") > 0)
-    remover = StopWordsRemover(inputCol="every", outputCol="words", stopWords=StopWordsRemover.loadDefaultStopWords("english"), locale="en_US")
+    texts = t.comments.select(F.array_remove(words, "").alias("words")).where(F.size("words") > 0)
+    texts = written(texts, "comment-words")
     spark = texts.sparkSession
+    # A comment counts once for a word, where it first stands.
+    first = F.expr("array_position(words, word) = place + 1")
+    counts = texts.select("words", F.posexplode("words").alias("place", "word")).groupBy("word")
+    counts = counts.agg(F.count(F.lit(1)).alias("n"), F.count_if(first).alias("comments")).where("comments >= 5")
+    known = counts.where(~F.col("word").isin(StopWordsRemover.loadDefaultStopWords("english")))
+    names = [row["word"] for row in known.orderBy(F.desc("n"), "word").limit(vocabulary).collect()]
+    if not names:
+        return spark.createDataFrame([], "topic long, comments long, rank long, word string, weight double")
+    shared = spark.sparkContext.broadcast(names)
+
+    def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        learned = pa.array(shared.value)
+        for batch in batches:
+            numbers = pc.index_in(pc.list_flatten(batch.column(0)), learned)
+            kept = numbers.is_valid()
+            ends = np.r_[0, np.cumsum(kept.to_numpy(zero_copy_only=False))]
+            starts = np.r_[0, np.cumsum(pc.list_value_length(batch.column(0)).to_numpy())]
+            bags = pa.ListArray.from_arrays(pa.array(ends[starts], pa.int32()), numbers.filter(kept))
+            # Comments without a learned word have no main topic.
+            yield pa.RecordBatch.from_arrays([bags.filter(pc.greater(pc.list_value_length(bags), 0))], ["bag"])
+
     # Spread over all cores: every step of the learner reads them again.
-    texts = remover.transform(texts).select("id", "words").where(F.size("words") > 0)
-    texts = written(texts.repartition(spark.sparkContext.defaultParallelism), "comment-words")
-    schema = "topic long, comments long, rank long, word string, weight double"
-    frequent = texts.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count().where("count >= 5")
-    if frequent.isEmpty():
-        return spark.createDataFrame([], schema)
-    counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=vocabulary, minDF=5)
-    learner = LDA(k=k, maxIter=max_iter, seed=seed, optimizer="online", subsamplingRate=0.2)
-    model = Pipeline(stages=[counter, learner]).fit(texts)
-    names = model.stages[0].vocabulary
+    bags = texts.mapInArrow(numbered, "bag array<int>").repartition(spark.sparkContext.defaultParallelism)
+    bags = written(bags, "comment-bags")
+    learned, prior = learn_topics(bags, len(names), k, max_iter, seed)
+    weights = learned / learned.sum(axis=0)
     heaviest = [
-        (row["topic"], rank, names[term], weight)
-        for row in model.stages[1].describeTopics(terms).collect()
-        for rank, (term, weight) in enumerate(zip(row["termIndices"], row["termWeights"]), 1)
+        (topic, rank, names[word], float(weights[word, topic]))
+        for topic in range(k)
+        for rank, word in enumerate(np.argsort(-weights[:, topic], kind="stable")[:terms].tolist(), 1)
     ]
-    shares = vector_to_array("topicDistribution")
-    # Comments without a learned word have no main topic.
-    main = model.transform(texts).where(F.array_max(shares) > 0).select(F.array_position(shares, F.array_max(shares)).alias("place"))
-    sizes = main.groupBy((F.col("place") - 1).alias("topic")).agg(F.count(F.lit(1)).alias("comments"))
     topics = spark.createDataFrame(heaviest, "topic long, rank long, word string, weight double")
-    return topics.join(sizes, "topic", "left").select(
-        "topic", F.coalesce("comments", F.lit(0)).alias("comments"), "rank", "word", "weight"
+    return topics.join(main_topics(bags, learned, prior), "topic", "left").select(
+        "topic", F.coalesce("texts", F.lit(0)).alias("comments"), "rank", "word", "weight"
     )

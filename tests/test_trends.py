@@ -7,8 +7,10 @@ from datetime import date, datetime, timedelta
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from socialpulse.operators import topic_model
 from socialpulse.plans import follows, interactions, suggestions, topics, trends
 from socialpulse.sources.schemas import SCHEMAS
 from socialpulse.sources.tables import SocialTables, load_tables
@@ -59,6 +61,23 @@ def test_planted_topics_are_found_again(spark):
     assert topics.comment_topics(network(spark, comments=[(1, "only once", 1, 10, None)])).count() == 0
 
 
+def test_texts_inferred_together_get_the_topics_they_get_alone():
+    dice = np.random.default_rng(4)
+    likely, prior = np.vstack([dice.dirichlet(np.full(30, 0.2), 3).T + 1e-6, np.ones(3)]), np.array([0.5, 0.8, 1.1])
+    texts = [dice.integers(0, 30, n).tolist() for n in [1, 9, 2, 2, 40, 7]]
+    (cells, present), = topic_model.blocks(pa.array(texts, pa.list_(pa.int32())), 30)
+    together, parts = topic_model.infer(cells, present, likely, prior, dice)
+    assert sorted(present.sum(axis=0)) == sorted(map(len, texts))
+    assert not parts[:, present == 0].any()
+    for column, length in enumerate(present.sum(axis=0).astype(int)):
+        words, weights = likely[cells[:length, column]], together[:, column]
+        assert sorted(cells[:length, column]) in [sorted(text) for text in texts]
+        # The weights are where the plain rule for one text no longer changes them.
+        theta = np.exp(topic_model.digamma(weights))
+        assert np.allclose(prior + theta * (words / (words @ theta)[:, None]).sum(axis=0), weights, atol=5e-3)
+        assert np.isclose(weights.sum(), prior.sum() + length)
+
+
 def test_suggestions_stay_in_the_own_group(spark):
     dice = random.Random(5)
     photos = [(group * 1000 + i, "https://example.com/p", 9000 + group, None) for group in range(6) for i in range(60)]
