@@ -164,7 +164,7 @@ def pack_documents(
 ) -> DataFrame:
     """Packs whole documents (``doc_id, text``) into sequences of at most ``window`` tokens.
 
-    Returns a row per piece: ``doc_id, start, length, doc_tokens, ids, sequence_id, offset``.
+    Returns a row per piece: ``doc_id, start, length, doc_tokens, ids, ids_crc32, sequence_id, offset``.
     A null text counts as empty and holds ``end_id`` alone; repeated rows are packed each on
     its own; a null ``doc_id`` is kept; an empty table gives no rows.  ``window`` must be a
     multiple of 8.
@@ -194,8 +194,10 @@ def pack_documents(
     placed = placed.select(
         "piece", "sequence_id", F.coalesce(F.sum("length").over(ahead), F.lit(0)).alias("offset")
     )
-    kept = ["doc_id", "start", "length", "doc_tokens", "ids", "sequence_id", "offset"]
-    return pieces.drop("part", "planned", "nth").join(placed, "piece").select(*kept)
+    kept = ["doc_id", "start", "length", "doc_tokens", "ids", "ids_crc32", "sequence_id", "offset"]
+    # With the checksum at hand, a result that leaves out the ids need not move them.
+    summed = pieces.withColumn("ids_crc32", F.crc32("ids"))
+    return summed.join(placed, "piece").select(*kept)
 
 
 def packed_piece_digest(spark: SparkSession, root: str) -> DataFrame:
@@ -204,6 +206,5 @@ def packed_piece_digest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def digest(packed: DataFrame) -> DataFrame:
-    """``packed`` with the CRC-32 of each piece's ids in place of the ids."""
-    kept = ["doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"]
-    return packed.select(*kept)
+    """``packed`` with only the CRC-32 of each piece's ids, not the ids."""
+    return packed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")

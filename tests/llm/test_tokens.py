@@ -11,6 +11,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from socialpulse.llm import packing, token_files
+from socialpulse.llm.tokens import WordEncoder
 from tests.llm.rows import documents
 
 DOCS = "doc_id long, text string"
@@ -87,3 +88,28 @@ def test_packed_digest_is_the_checksum_of_the_ids(spark):
     packed = packing.pack_documents(spark.createDataFrame([(1, "a few words")], DOCS))
     ids = bytes(packed.first()["ids"])
     assert packing.digest(packed).first()["ids_crc32"] == zlib.crc32(ids)
+
+
+def word_encoder() -> WordEncoder:
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        return WordEncoder(file.read(), keep_spaces=False)
+
+
+@pytest.mark.parametrize(
+    "text",
+    [
+        "Word, word. WORD!! end.\nNext  \n two\t\n", "don't it's we'll 'tis o'clock, 's", "E\u0301t e\u0301, \u0301a \u0301 x=\u0338 a.\u0301",
+        "\u0130stanbul, \u0131\u0130. \u03a3\u0391\u03a3. stra\u00dfe! \u00c9T\u00c9? \u01c5 \u0149a", "a\x1fb a\x85b a\u2028b a\xa0b,\r\nc", "<|endoftext|> word<|endoftext|>, 12,5 a1! \u00aa\u00b5\u00ba", ", . \n", " ",
+    ],
+)
+def test_ids_of_pieces_are_those_of_the_whole_text(text):
+    encoder = word_encoder()
+    assert encoder.encode([text])[0] == np.array(encoder.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+
+def test_a_word_is_encoded_once_whatever_marks_follow(monkeypatch):
+    encoder, alone = word_encoder(), []
+    encode = encoder._encode
+    monkeypatch.setattr(encoder, "_encode", lambda texts: alone.extend(texts) or encode(texts))
+    encoder.encode(["Word, word. WORD!! word.\nWord"])
+    assert set(alone) <= {"", ",", ".", "!!"}
