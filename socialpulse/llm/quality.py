@@ -34,8 +34,12 @@ from socialpulse.session import scratch_path
 ORDER, SYMBOL_BITS = 4, 5
 SYMBOLS = 1 << SYMBOL_BITS
 FILTER_BITS = 1 << 26
-#: Words whose n-grams a task holds at a time; each such run reads the table once.
+#: Words whose n-grams a task counts at a time.
 RUN_WORDS = 2_000_000
+#: Words that a task scores at a time, in about 200 MB; each such run reads the table once.
+SCORED_WORDS = 1_000_000
+#: Slots that tell which n-grams a run does not ask for.
+SLOTS = 1 << 24
 
 # Numbers of what is counted: spellings from 0 (symbol n-grams, then characters, then the four
 # ways to use capitals, then trusted and toxic texts), toxic texts by word from TOXIC, words from
@@ -211,8 +215,8 @@ def learn(texts: DataFrame) -> LanguageModel:
     """The language model of the column ``text`` where ``toxic`` is false, and the toxic words of the rest."""
     spark = texts.sparkSession
     folders = [scratch_path(spark, name) for name in ("ngram-counts", "ngram-successors")]
-    # Sorted, so that a look-up walks through memory in order.
-    count_ngrams(texts).sortWithinPartitions("gram").write.parquet(folders[0])
+    # Sorted, so that a look-up walks through memory in order.  Hashes hardly shrink, and every run would unpack them.
+    count_ngrams(texts).sortWithinPartitions("gram").write.option("compression", "none").parquet(folders[0])
     table = spark.read.schema("gram long, n long").parquet(folders[0])
     first = F.shiftleft(F.shiftright("gram", 32), 32).alias("gram")
     successors = table.where("gram < 0").select(first).groupBy("gram").agg(F.count(F.lit(1)).alias("n"))
@@ -232,9 +236,17 @@ def learn(texts: DataFrame) -> LanguageModel:
     return LanguageModel(folders, total["n"] or 0, total["distinct"], surprise, toxic)
 
 
+def slots(grams: np.ndarray) -> np.ndarray:
+    """One of :data:`SLOTS` numbers for each n-gram."""
+    return (grams >> 1 ^ grams >> 33) & (SLOTS - 1)
+
+
 def look_up(folders: list[str], grams: np.ndarray) -> np.ndarray:
     """The counts of ``grams`` (sorted, distinct), reading the tables once, a part at a time."""
     found = np.zeros(len(grams))
+    # Most of the table is not asked for, and need not be searched.
+    asked = np.zeros(SLOTS, bool)
+    asked[slots(grams)] = True
     for folder in folders:
         store, inner = open_store(folder)
         for info in store.get_file_info(fs.FileSelector(inner)):
@@ -243,9 +255,11 @@ def look_up(folders: list[str], grams: np.ndarray) -> np.ndarray:
             with store.open_input_file(info.path) as file:
                 for batch in pq.ParquetFile(file).iter_batches(500_000, use_threads=False):
                     keys = batch["gram"].to_numpy()
+                    rows = np.flatnonzero(asked[slots(keys)])
+                    keys = keys[rows]
                     at = np.minimum(np.searchsorted(grams, keys), len(grams) - 1)
                     hit = grams[at] == keys
-                    found[at[hit]] = batch["n"].to_numpy()[hit]
+                    found[at[hit]] = batch["n"].to_numpy()[rows[hit]]
     return found
 
 
@@ -323,7 +337,7 @@ def perplexities(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 rows = batch.slice(first, end - first).columns[:-1]
                 held.append((rows, lengths, words.text, words.hashes, spelled, spelling[CAPITALS + words.capitals], symbol_sums))
                 size += len(words.hashes)
-                if size >= RUN_WORDS:
+                if size >= SCORED_WORDS:
                     yield from judged(held)
                     held, size = [], 0
         if held:

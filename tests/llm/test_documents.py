@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import re
+import tracemalloc
 
 import numpy as np
 import xxhash
@@ -253,3 +254,18 @@ def test_likely_members_keeps_every_member_and_few_others(spark):
     assert found >= set(range(0, 20_000, 3))
     assert len(found) < 6_667 + 100
     assert quality.likely_members(docs, members.where("false")).count() == 0
+
+
+def test_a_run_of_words_is_scored_in_bounded_memory(spark, tmp_path):
+    hashes = quality.mixed(np.arange(quality.SCORED_WORDS, dtype=np.uint64))
+    grams = np.sort(quality.word_numbers(hashes))
+    rows = spark.createDataFrame([(int(gram), i + 1) for i, gram in enumerate(grams[::5000])], "gram long, n long")
+    rows.write.parquet(f"{tmp_path}/table")
+    model = quality.LanguageModel([f"{tmp_path}/table"], 10**6, 10**6, np.zeros(0), np.zeros(0))
+    tracemalloc.start()
+    quality.surprises(model, hashes, np.arange(len(hashes)) // 500, np.full(len(hashes), 9.0))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 300e6
+    counts = quality.look_up(model.folders, grams)
+    assert counts[::5000].tolist() == list(range(1, 201)) and np.count_nonzero(counts) == 200
