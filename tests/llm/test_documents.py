@@ -8,6 +8,7 @@ import tracemalloc
 
 import numpy as np
 import xxhash
+from pyspark.sql import functions as F
 
 from socialpulse.llm import benchmark_overlap, language, licenses, quality, simhash
 from tests.llm.rows import documents, prose
@@ -256,6 +257,16 @@ def test_likely_members_keeps_every_member_and_few_others(spark):
     assert quality.likely_members(docs, members.where("false")).count() == 0
 
 
+def test_members_are_found_without_moving_texts(spark, monkeypatch):
+    monkeypatch.setattr(quality, "FILTER_BITS", 1 << 16)  # so few that many other rows pass the filter
+    docs = spark.range(20_000).selectExpr("IF(id = 5, NULL, id DIV 2) AS doc_id", "repeat('text', 500) AS text")
+    members = spark.range(0, 30_000, 3).select(F.col("id").alias("doc_id")).union(spark.sql("SELECT CAST(NULL AS LONG)"))
+    assert quality.likely_members(docs, members).count() > 7_000
+    found = quality.only_members(docs, members)
+    assert "Exchange hashpartitioning(doc_id" not in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted(row["doc_id"] for row in found.collect()) == sorted(i // 2 for i in range(20_000) if i // 2 % 3 == 0)
+
+
 def test_a_run_of_words_is_scored_in_bounded_memory(spark, tmp_path):
     hashes = quality.mixed(np.arange(quality.SCORED_WORDS, dtype=np.uint64))
     grams = np.sort(quality.word_numbers(hashes))
